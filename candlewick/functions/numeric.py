@@ -17,12 +17,12 @@ def finite(c: Column | str) -> Column:
 def coerce_double(c: Column | str) -> Column:
     """Text or number to DOUBLE; unparsable, empty and non-finite values become NULL."""
     c = F.col(c) if isinstance(c, str) else c
-    return finite(F.try_cast(F.trim(c.cast("string")), "double"))
+    return finite(F.trim(c.cast("string")).try_cast("double"))
 
 
 def coerce_long(c: Column | str) -> Column:
     """Text or number to BIGINT through DOUBLE, so that '1200.0' gives 1200."""
-    return F.try_cast(coerce_double(c), "bigint")
+    return coerce_double(c).try_cast("bigint")
 
 
 def coerce_boolean(c: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 One lazy plan: after the exchange on ``ticker`` every indicator, the EMA passes and the signals
 are window functions over that partitioning, so the whole transform costs one shuffle of the bars.
+The steps are grouped by dependency into five projections, so the plan stays shallow; windows
+with the same partition and order in one projection share one window operator and one sort.
 """
 
 from __future__ import annotations
@@ -9,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators import indicators as I
-from candlewick.schema import FEATURE_COLUMNS
+from candlewick.functions import signals as S
+from candlewick.functions.windows import series, shift, trailing
+from candlewick.operators.smoothing import EmaTerms, block_length
+from candlewick.schema import BAR_COLUMNS, FEATURE_COLUMNS
 
 
 def in_range(bars: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -22,6 +26,15 @@ def in_range(bars: DataFrame, start: str | None = None, end: str | None = None)
     return bars
 
 
+def _mean(x, n, w, have):
+    """Mean over the last n rows, NULL until ``have`` rows exist."""
+    return F.when(have >= n, F.avg(x).over(trailing(w, n)))
+
+
+def _std(x, n, w, have):
+    return F.when(have >= n, F.stddev_samp(x).over(trailing(w, n)))
+
+
 def stock_features(
     bars: DataFrame,
     start: str | None = None,
@@ -32,14 +45,83 @@ def stock_features(
 
     Windows and both EMAs start at each ticker's first bar in the range. The range filter is
     applied before the windows, so a later date cut (``new_rows``) must come after this call.
+    Clean bars have no NULL price or volume, so a frame is full once the series has n rows.
     """
-    df = in_range(bars, start, end)
-    df = I.with_sma(df, (20, 50, 200), key=key)
-    df = I.with_bollinger(df, 20, 2.0, key=key)
-    df = I.with_volume_ma(df, 20, key=key)
-    df = I.with_volatility(df, 20, key=key)
-    df = I.with_rsi(df, 14, key=key)
-    df = I.with_macd(df, 12, 26, 9, key=key)
-    df = I.with_buy_sell(df)
-    df = I.with_crosses(df, key=key)
-    return df.select(*FEATURE_COLUMNS)
+    w = series(key, "date")
+    fast, slow = (EmaTerms(s, block_length([12, 26]), key) for s in (12, 26))
+    sig = EmaTerms(9, block_length([9]), key)
+    close = F.col("close")
+
+    # 1. Row position, previous close, and the frames over close and volume.
+    rn = F.col("__rn")
+    step1 = in_range(bars, start, end).select(
+        *BAR_COLUMNS,
+        (F.row_number().over(w) - 1).alias("__rn"),
+        shift("close", w).alias("__prev"),
+    )
+    have = rn + 1
+    step2 = step1.select(
+        "*",
+        _mean(close, 20, w, have).alias("sma_20"),
+        _mean(close, 50, w, have).alias("sma_50"),
+        _mean(close, 200, w, have).alias("sma_200"),
+        _std(close, 20, w, have).alias("__sd20"),
+        _mean(F.col("volume").cast("double"), 20, w, have).alias("vol_ma_20"),
+        fast.block_sum(close, rn).alias("__s12"),
+        slow.block_sum(close, rn).alias("__s26"),
+        fast.first(close).alias("__x0"),
+    )
+
+    # 2. Returns, gains and losses over the previous close; EMA carries between blocks.
+    ret = F.try_divide(close, F.col("__prev")) - F.lit(1.0)
+    d = F.coalesce(close - F.col("__prev"), F.lit(0.0))
+    gain = F.when(d > 0, d).otherwise(F.lit(0.0))
+    loss = F.when(d < 0, -d).otherwise(F.lit(0.0))
+    step3 = step2.select(
+        "*",
+        F.when(have >= 21, F.stddev_samp(ret).over(trailing(w, 20))).alias("volatility_20"),
+        _mean(gain, 14, w, have).alias("__g"),
+        _mean(loss, 14, w, have).alias("__l"),
+        shift("sma_50", w).alias("__p50"),
+        shift("sma_200", w).alias("__p200"),
+        fast.carry(F.col("__s12"), rn, F.col("__x0")).alias("__c12"),
+        slow.carry(F.col("__s26"), rn, F.col("__x0")).alias("__c26"),
+    )
+
+    # 3. MACD, then the signal line's block sums over it.
+    macd = fast.value(F.col("__s12"), rn, F.col("__c12")) - slow.value(
+        F.col("__s26"), rn, F.col("__c26")
+    )
+    step4 = step3.select("*", macd.alias("macd"))
+    step5 = step4.select(
+        "*",
+        sig.block_sum(F.col("macd"), rn).alias("__s9"),
+        sig.first(F.col("macd")).alias("__m0"),
+    )
+    step6 = step5.select("*", sig.carry(F.col("__s9"), rn, F.col("__m0")).alias("__c9"))
+
+    # 4. Final columns and signals.
+    g, l_ = F.col("__g"), F.col("__l")
+    rsi = F.when(l_ > 0, 100.0 - 100.0 / (1.0 + g / l_)).when(g > 0, F.lit(100.0))
+    sd = F.col("__sd20")
+    return step6.select(
+        *BAR_COLUMNS,
+        "sma_20",
+        "sma_50",
+        "sma_200",
+        "volatility_20",
+        rsi.alias("rsi"),
+        "macd",
+        sig.value(F.col("__s9"), rn, F.col("__c9")).alias("signal_line"),
+        (F.col("sma_20") + F.lit(2.0) * sd).alias("bollinger_upper"),
+        (F.col("sma_20") - F.lit(2.0) * sd).alias("bollinger_lower"),
+        "vol_ma_20",
+        S.buy_flag(F.col("sma_20"), F.col("sma_50"), rsi).alias("buy_flag"),
+        S.sell_flag(F.col("sma_20"), F.col("sma_50"), rsi).alias("sell_flag"),
+        S.cross_above(F.col("sma_50"), F.col("sma_200"), F.col("__p50"), F.col("__p200")).alias(
+            "golden_cross"
+        ),
+        S.cross_below(F.col("sma_50"), F.col("sma_200"), F.col("__p50"), F.col("__p200")).alias(
+            "death_cross"
+        ),
+    ).select(*FEATURE_COLUMNS)
