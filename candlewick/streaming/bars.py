@@ -30,18 +30,22 @@ def daily_bar_stream(trades: DataFrame, lateness_hours: float = 1.0) -> DataFram
     prints = (
         trades.withWatermark("trade_ts", delay)
         .transform(lambda df: counting_prints(df, lateness_hours))
-        .where(F.col("price").isNotNull())
         .dropDuplicates(["trade_id", "trade_ts"])
     )
-    order = F.struct("trade_ts", "trade_id")
+    # Prints without a price still move event time forward but never enter a bar; the price
+    # condition sits inside the aggregates (not in a filter, which would run before the
+    # watermark), and days whose prints all lack a price are dropped after aggregation.
+    priced = F.col("price").isNotNull()
+    order = F.when(priced, F.struct("trade_ts", "trade_id"))
     bars = prints.groupBy("ticker", F.window("trade_ts", "1 day").alias("day")).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max_by("price", order).alias("close"),
-        F.sum("size").alias("volume"),
+        F.sum(F.when(priced, F.col("size"))).alias("volume"),
+        F.count("price").alias("__priced"),
     )
-    return bars.select(
+    return bars.where(F.col("__priced") > 0).select(
         "ticker",
         utc_date(F.col("day.start")).alias("date"),
         "open",
