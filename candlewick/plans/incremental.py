@@ -111,7 +111,7 @@ def batch_counts_of(batch: DataFrame) -> DataFrame:
     return per.unionByName(total)
 
 
-def append_new_keys(batch: DataFrame, table) -> DataFrame:
+def append_new_keys(batch: DataFrame, table, low=None) -> DataFrame:
     """Append the batch rows whose (ticker, date) is not stored yet and return exactly those rows.
 
     The stored keys are read only from the batch's earliest date on (whole year folders are
@@ -119,7 +119,8 @@ def append_new_keys(batch: DataFrame, table) -> DataFrame:
     the ones written even though the table changes. Stored rows are never updated.
     """
     batch = batch.select(*FEATURE_COLUMNS)
-    low = batch.agg(F.min("date")).first()[0]
+    if low is None:
+        low = batch.agg(F.min("date")).first()[0]
     if low is None:
         return batch.limit(0)
     stored = table.read_since(low)
@@ -149,7 +150,13 @@ def _empty_result(spark, as_of, mark, first_run, batch) -> RunResult:
 
 
 def stage_validate_load(
-    spark: SparkSession, batch: DataFrame, table, stage_root: str, run_date, replace: bool = False
+    spark: SparkSession,
+    batch: DataFrame,
+    table,
+    stage_root: str,
+    run_date,
+    replace: bool = False,
+    low=None,
 ) -> tuple[str, DataFrame]:
     """Stage the batch as CSV, validate the staged rows, then load those same rows.
 
@@ -163,7 +170,7 @@ def stage_validate_load(
         staged = staged.checkpoint(eager=True)
         table.replace(staged)
         return path, staged
-    return path, append_new_keys(staged, table)
+    return path, append_new_keys(staged, table, low)
 
 
 def first_run_backfill(
@@ -274,15 +281,23 @@ def catch_up(
 def daily_run_on_bars(
     spark: SparkSession, bars: DataFrame, table, stage_root: str, as_of, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame | None:
-    """A global-mark run over already clean bars; returns the appended rows, or None."""
+    """A global-mark run over already clean (and usually cached) bars.
+
+    Days without a bar after the mark are recognised from the bars alone, before any indicator
+    is computed. The batch is computed once, by the stage write; every later step reads the
+    stage. Returns the appended rows, or None when nothing was new.
+    """
+    as_of = _date(as_of)
     mark = table.mark()
     if mark is None:
         raise ValueError("a catch-up sequence starts from a stored mark")
-    batch = new_rows(stock_features(history_window(bars, mark, as_of, lookback_days)), mark)
-    batch = batch.checkpoint(eager=True)
-    if batch.isEmpty():
+    fresh = bars.where((F.col("date") > F.lit(mark)) & (F.col("date") <= F.lit(as_of)))
+    if fresh.isEmpty():
         return None
-    _, appended = stage_validate_load(spark, batch, table, stage_root, as_of)
+    batch = new_rows(stock_features(history_window(bars, mark, as_of, lookback_days)), mark)
+    _, appended = stage_validate_load(
+        spark, batch, table, stage_root, as_of, low=mark + dt.timedelta(days=1)
+    )
     return appended
 
 
