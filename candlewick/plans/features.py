@@ -8,7 +8,7 @@ with the same partition and order in one projection share one window operator an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions import signals as S
@@ -31,6 +31,22 @@ def _mean(x, n, w, have):
     return F.when(have >= n, F.avg(x).over(trailing(w, n)))
 
 
+def _windowed_mean(running, n, w, have, sum_type):
+    """Mean of the last n rows from a running sum: (sum now - sum n rows back) / n.
+
+    The running sum is exact (DECIMAL for prices, BIGINT for volumes), so the difference has no
+    cancellation error and two equal means compare equal; the cost per row is constant, where a
+    sliding frame re-reads all n rows for every row.
+    """
+    back = F.coalesce(F.lag(running, n).over(w), F.lit(0).cast(sum_type))
+    return F.when(have >= n, (running - back).cast("double") / F.lit(float(n)))
+
+
+# Exact running sums: prices as DECIMAL(38,18) (20 integer digits), volumes as BIGINT.
+_PRICE_SUM = "decimal(38,18)"
+_VOLUME_SUM = "bigint"
+
+
 def _std(x, n, w, have):
     return F.when(have >= n, F.stddev_samp(x).over(trailing(w, n)))
 
@@ -54,19 +70,23 @@ def stock_features(
 
     # 1. Row position, previous close, and the frames over close and volume.
     rn = F.col("__rn")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     step1 = in_range(bars, start, end).select(
         *BAR_COLUMNS,
         (F.row_number().over(w) - 1).alias("__rn"),
         shift("close", w).alias("__prev"),
+        F.sum(close.cast(_PRICE_SUM)).over(running).alias("__cs"),
+        F.sum("volume").over(running).alias("__cv"),
     )
     have = rn + 1
+    cs, cv = F.col("__cs"), F.col("__cv")
     step2 = step1.select(
         "*",
-        _mean(close, 20, w, have).alias("sma_20"),
-        _mean(close, 50, w, have).alias("sma_50"),
-        _mean(close, 200, w, have).alias("sma_200"),
+        _windowed_mean(cs, 20, w, have, _PRICE_SUM).alias("sma_20"),
+        _windowed_mean(cs, 50, w, have, _PRICE_SUM).alias("sma_50"),
+        _windowed_mean(cs, 200, w, have, _PRICE_SUM).alias("sma_200"),
         _std(close, 20, w, have).alias("__sd20"),
-        _mean(F.col("volume").cast("double"), 20, w, have).alias("vol_ma_20"),
+        _windowed_mean(cv, 20, w, have, _VOLUME_SUM).alias("vol_ma_20"),
         fast.block_sum(close, rn).alias("__s12"),
         slow.block_sum(close, rn).alias("__s26"),
         fast.first(close).alias("__x0"),
