@@ -179,16 +179,3 @@ class JdbcFeatureTable:
         for k, v in self.properties.items():
             w = w.option(k, v)
         w.save()
-
-
-def read_or_none(table) -> DataFrame | None:
-    """The table's rows, or None for a missing table; other read errors propagate."""
-    return table.read()
-
-
-def empty_features(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], FEATURES)
-
-
-def keys_of(df: DataFrame) -> DataFrame:
-    return df.select("ticker", "date").where(F.col("date").isNotNull())
