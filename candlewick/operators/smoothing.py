@@ -113,42 +113,3 @@ def with_ema(
         )
     return out.drop(row)
 
-
-class EmaTerms:
-    """Column-level pieces of the blocked EMA, for plans that fuse several indicators per step.
-
-    ``row`` is the 0-based position in the series. Use ``block_sum`` in one projection,
-    ``carry`` (over the block sum's column) in the next, then ``value``.
-    """
-
-    def __init__(self, span: float, block: int, key: str = "ticker", order: str = "date"):
-        self.a = alpha(span)
-        self.r = 1.0 - self.a
-        self.b = block
-        self.key, self.order = key, order
-
-    def pos(self, row):
-        return row % self.b
-
-    def block_sum(self, x, row):
-        w = (
-            Window.partitionBy(self.key, F.floor(row / self.b))
-            .orderBy(self.order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return F.sum(x * F.pow(F.lit(self.r), -self.pos(row))).over(w)
-
-    def first(self, x):
-        whole = series(self.key, self.order).rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        )
-        return F.first(x).over(whole)
-
-    def carry(self, s, row, first):
-        before = series(self.key, self.order).rowsBetween(Window.unboundedPreceding, -1)
-        end = F.when(self.pos(row) == self.b - 1, F.lit(self.a * self.r ** (self.b - 1)) * s)
-        return F.coalesce(F.last(end, ignorenulls=True).over(before), first)
-
-    def value(self, s, row, carry):
-        p = self.pos(row)
-        return F.lit(self.a) * F.pow(F.lit(self.r), p) * s + F.pow(F.lit(self.r), p + 1) * carry

@@ -2,19 +2,20 @@
 
 One lazy plan: after the exchange on ``ticker`` every indicator, the EMA passes and the signals
 are window functions over that partitioning, so the whole transform costs one shuffle of the bars.
-The steps are grouped by dependency into five projections, so the plan stays shallow; windows
+The steps are grouped by dependency into a few projections, so the plan stays shallow; windows
 with the same partition and order in one projection share one window operator and one sort.
+The 20/50/200-row means come from exact running sums (DECIMAL prices, BIGINT volumes) and a
+lag, so each costs a constant per row instead of re-reading its frame, and two equal means
+compare equal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions import signals as S
-from candlewick.functions.windows import series, shift, trailing
-from candlewick.operators.smoothing import EmaTerms, block_length
-from candlewick.schema import BAR_COLUMNS, FEATURE_COLUMNS
+from candlewick.operators.smoothing import alpha, block_length
+from candlewick.schema import BAR_COLUMNS
 
 
 def in_range(bars: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -26,29 +27,8 @@ def in_range(bars: DataFrame, start: str | None = None, end: str | None = None)
     return bars
 
 
-def _mean(x, n, w, have):
-    """Mean over the last n rows, NULL until ``have`` rows exist."""
-    return F.when(have >= n, F.avg(x).over(trailing(w, n)))
-
-
-def _windowed_mean(running, n, w, have, sum_type):
-    """Mean of the last n rows from a running sum: (sum now - sum n rows back) / n.
-
-    The running sum is exact (DECIMAL for prices, BIGINT for volumes), so the difference has no
-    cancellation error and two equal means compare equal; the cost per row is constant, where a
-    sliding frame re-reads all n rows for every row.
-    """
-    back = F.coalesce(F.lag(running, n).over(w), F.lit(0).cast(sum_type))
-    return F.when(have >= n, (running - back).cast("double") / F.lit(float(n)))
-
-
-# Exact running sums: prices as DECIMAL(38,18) (20 integer digits), volumes as BIGINT.
+# Exact running sums of prices: DECIMAL(38,18), 20 integer digits (volumes sum as BIGINT).
 _PRICE_SUM = "decimal(38,18)"
-_VOLUME_SUM = "bigint"
-
-
-def _std(x, n, w, have):
-    return F.when(have >= n, F.stddev_samp(x).over(trailing(w, n)))
 
 
 def stock_features(
@@ -62,86 +42,97 @@ def stock_features(
     Windows and both EMAs start at each ticker's first bar in the range. The range filter is
     applied before the windows, so a later date cut (``new_rows``) must come after this call.
     Clean bars have no NULL price or volume, so a frame is full once the series has n rows.
+    The steps are SQL expressions, so building the plan costs a handful of calls to the JVM.
     """
-    w = series(key, "date")
-    fast, slow = (EmaTerms(s, block_length([12, 26]), key) for s in (12, 26))
-    sig = EmaTerms(9, block_length([9]), key)
-    close = F.col("close")
-
-    # 1. Row position, previous close, and the frames over close and volume.
-    rn = F.col("__rn")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    step1 = in_range(bars, start, end).select(
+    b12 = block_length([12, 26])
+    b9 = block_length([9])
+    a12, a26, a9 = alpha(12), alpha(26), alpha(9)
+    r12, r26, r9 = 1 - a12, 1 - a26, 1 - a9
+    w = f"PARTITION BY {key} ORDER BY date"
+
+    def frame(n):
+        return f"({w} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+    def mean(sum_col, n):
+        return (
+            f"CASE WHEN __rn + 1 >= {n} THEN CAST(({sum_col} - coalesce(lag({sum_col}, {n}) "
+            f"OVER ({w}), 0)) AS DOUBLE) / {float(n)} END"
+        )
+
+    def block_sum(x, r, b):
+        return (
+            f"sum({x} * power({r!r}, -(__rn % {b}))) OVER (PARTITION BY {key}, floor(__rn / {b}) "
+            f"ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        )
+
+    def carry(s, a, r, b, first):
+        end_value = f"CASE WHEN __rn % {b} = {b - 1} THEN {a * r ** (b - 1)!r} * {s} END"
+        return (
+            f"coalesce(last({end_value}, true) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND "
+            f"1 PRECEDING), {first})"
+        )
+
+    def value(s, c, a, r, b):
+        return f"{a!r} * power({r!r}, __rn % {b}) * {s} + power({r!r}, __rn % {b} + 1) * {c}"
+
+    def cmp(x, y, op):
+        return f"coalesce(round({x} - {y}, 9) {op} 0, false)"
+
+    step1 = in_range(bars, start, end).selectExpr(
         *BAR_COLUMNS,
-        (F.row_number().over(w) - 1).alias("__rn"),
-        shift("close", w).alias("__prev"),
-        F.sum(close.cast(_PRICE_SUM)).over(running).alias("__cs"),
-        F.sum("volume").over(running).alias("__cv"),
+        f"row_number() OVER ({w}) - 1 AS __rn",
+        f"lag(close) OVER ({w}) AS __prev",
+        f"sum(CAST(close AS {_PRICE_SUM})) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND "
+        "CURRENT ROW) AS __cs",
+        f"sum(volume) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS __cv",
     )
-    have = rn + 1
-    cs, cv = F.col("__cs"), F.col("__cv")
-    step2 = step1.select(
+    step2 = step1.selectExpr(
         "*",
-        _windowed_mean(cs, 20, w, have, _PRICE_SUM).alias("sma_20"),
-        _windowed_mean(cs, 50, w, have, _PRICE_SUM).alias("sma_50"),
-        _windowed_mean(cs, 200, w, have, _PRICE_SUM).alias("sma_200"),
-        _std(close, 20, w, have).alias("__sd20"),
-        _windowed_mean(cv, 20, w, have, _VOLUME_SUM).alias("vol_ma_20"),
-        fast.block_sum(close, rn).alias("__s12"),
-        slow.block_sum(close, rn).alias("__s26"),
-        fast.first(close).alias("__x0"),
+        f"{mean('__cs', 20)} AS sma_20",
+        f"{mean('__cs', 50)} AS sma_50",
+        f"{mean('__cs', 200)} AS sma_200",
+        f"CASE WHEN __rn + 1 >= 20 THEN stddev_samp(close) OVER {frame(20)} END AS __sd20",
+        f"{mean('__cv', 20)} AS vol_ma_20",
+        f"{block_sum('close', r12, b12)} AS __s12",
+        f"{block_sum('close', r26, b12)} AS __s26",
+        f"first(close) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS __x0",
     )
-
-    # 2. Returns, gains and losses over the previous close; EMA carries between blocks.
-    ret = F.try_divide(close, F.col("__prev")) - F.lit(1.0)
-    d = F.coalesce(close - F.col("__prev"), F.lit(0.0))
-    gain = F.when(d > 0, d).otherwise(F.lit(0.0))
-    loss = F.when(d < 0, -d).otherwise(F.lit(0.0))
-    step3 = step2.select(
+    gain = "CASE WHEN coalesce(close - __prev, 0.0) > 0 THEN close - __prev ELSE 0.0 END"
+    loss = "CASE WHEN coalesce(close - __prev, 0.0) < 0 THEN __prev - close ELSE 0.0 END"
+    step3 = step2.selectExpr(
         "*",
-        F.when(have >= 21, F.stddev_samp(ret).over(trailing(w, 20))).alias("volatility_20"),
-        _mean(gain, 14, w, have).alias("__g"),
-        _mean(loss, 14, w, have).alias("__l"),
-        shift("sma_50", w).alias("__p50"),
-        shift("sma_200", w).alias("__p200"),
-        fast.carry(F.col("__s12"), rn, F.col("__x0")).alias("__c12"),
-        slow.carry(F.col("__s26"), rn, F.col("__x0")).alias("__c26"),
-    )
-
-    # 3. MACD, then the signal line's block sums over it.
-    macd = fast.value(F.col("__s12"), rn, F.col("__c12")) - slow.value(
-        F.col("__s26"), rn, F.col("__c26")
+        f"CASE WHEN __rn + 1 >= 21 THEN stddev_samp(try_divide(close, __prev) - 1.0) "
+        f"OVER {frame(20)} END AS volatility_20",
+        f"CASE WHEN __rn + 1 >= 14 THEN avg({gain}) OVER {frame(14)} END AS __g",
+        f"CASE WHEN __rn + 1 >= 14 THEN avg({loss}) OVER {frame(14)} END AS __l",
+        f"lag(sma_50) OVER ({w}) AS __p50",
+        f"lag(sma_200) OVER ({w}) AS __p200",
+        f"{carry('__s12', a12, r12, b12, '__x0')} AS __c12",
+        f"{carry('__s26', a26, r26, b12, '__x0')} AS __c26",
     )
-    step4 = step3.select("*", macd.alias("macd"))
-    step5 = step4.select(
+    macd = f"({value('__s12', '__c12', a12, r12, b12)}) - ({value('__s26', '__c26', a26, r26, b12)})"
+    step4 = step3.selectExpr("*", f"{macd} AS macd")
+    step5 = step4.selectExpr(
         "*",
-        sig.block_sum(F.col("macd"), rn).alias("__s9"),
-        sig.first(F.col("macd")).alias("__m0"),
+        f"{block_sum('macd', r9, b9)} AS __s9",
+        f"first(macd) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS __m0",
     )
-    step6 = step5.select("*", sig.carry(F.col("__s9"), rn, F.col("__m0")).alias("__c9"))
-
-    # 4. Final columns and signals.
-    g, l_ = F.col("__g"), F.col("__l")
-    rsi = F.when(l_ > 0, 100.0 - 100.0 / (1.0 + g / l_)).when(g > 0, F.lit(100.0))
-    sd = F.col("__sd20")
-    return step6.select(
+    step6 = step5.selectExpr("*", f"{carry('__s9', a9, r9, b9, '__m0')} AS __c9")
+    rsi = "CASE WHEN __l > 0 THEN 100.0 - 100.0 / (1.0 + __g / __l) WHEN __g > 0 THEN 100.0 END"
+    return step6.selectExpr(
         *BAR_COLUMNS,
         "sma_20",
         "sma_50",
         "sma_200",
         "volatility_20",
-        rsi.alias("rsi"),
+        f"{rsi} AS rsi",
         "macd",
-        sig.value(F.col("__s9"), rn, F.col("__c9")).alias("signal_line"),
-        (F.col("sma_20") + F.lit(2.0) * sd).alias("bollinger_upper"),
-        (F.col("sma_20") - F.lit(2.0) * sd).alias("bollinger_lower"),
+        f"{value('__s9', '__c9', a9, r9, b9)} AS signal_line",
+        "sma_20 + 2.0 * __sd20 AS bollinger_upper",
+        "sma_20 - 2.0 * __sd20 AS bollinger_lower",
         "vol_ma_20",
-        S.buy_flag(F.col("sma_20"), F.col("sma_50"), rsi).alias("buy_flag"),
-        S.sell_flag(F.col("sma_20"), F.col("sma_50"), rsi).alias("sell_flag"),
-        S.cross_above(F.col("sma_50"), F.col("sma_200"), F.col("__p50"), F.col("__p200")).alias(
-            "golden_cross"
-        ),
-        S.cross_below(F.col("sma_50"), F.col("sma_200"), F.col("__p50"), F.col("__p200")).alias(
-            "death_cross"
-        ),
-    ).select(*FEATURE_COLUMNS)
+        f"{cmp('sma_20', 'sma_50', '>')} AND {cmp(f'({rsi})', '30.0', '<')} AS buy_flag",
+        f"{cmp('sma_20', 'sma_50', '<')} AND {cmp(f'({rsi})', '70.0', '>')} AS sell_flag",
+        f"{cmp('sma_50', 'sma_200', '>')} AND {cmp('__p50', '__p200', '<=')} AS golden_cross",
+        f"{cmp('sma_50', 'sma_200', '<')} AND {cmp('__p50', '__p200', '>=')} AS death_cross",
+    )
