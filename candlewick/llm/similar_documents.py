@@ -48,13 +48,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, width: int = WIDT
     parts = partitions(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = docs.select("doc_id", _set_of(width)("text").alias("set")).select("doc_id", "set.*").checkpoint()
-    known = docs.where("doc_id is not null")
-    signed = known.mapInArrow(_signatures(percent, width, parts), "part int, keys binary, owners binary")
-    near = signed.repartitionById(parts, "part").mapInArrow(_pivots, "pivot long, doc_id long").distinct()
-    classes = sets.where("doc_id is not null and n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("class_id"))
+    classes = sets.where("doc_id is not null and n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("class_id")).checkpoint()
     of_class = sets.where("n_shingles > 0").join(classes, ["content", "n_shingles"]).select("doc_id", "n_shingles", "class_id").checkpoint()
-    near = _by_class(_by_class(near, of_class, "pivot"), of_class, "doc_id").where("pivot <> doc_id").distinct().checkpoint()
-    links = _compared(near, known, of_class, percent, width)
+    copies = of_class.where("doc_id <> class_id").select("doc_id").distinct()
+    different = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti")
+    signed = different.mapInArrow(_signatures(percent, width, parts), "part int, keys binary, owners binary")
+    near = signed.repartitionById(parts, "part").mapInArrow(_pivots, "pivot long, doc_id long").distinct().checkpoint()
+    links = _compared(near, docs, of_class, percent, width)
     joined = components(links).select(F.col("node").alias("class_id"), "component")
     named = of_class.where("doc_id is not null").select("doc_id", "class_id").distinct().join(joined, "class_id", "left")
     named = named.select("doc_id", F.coalesce("component", "class_id").alias("component_id"))
@@ -68,12 +68,6 @@ def one_of_each_group(docs: DataFrame, percent: int = PERCENT, width: int = WIDT
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
 
-def _by_class(near: DataFrame, of_class: DataFrame, column: str) -> DataFrame:
-    to = of_class.where("doc_id <> class_id").select(F.col("doc_id").alias("_from"), F.col("class_id").alias("_to"))
-    joined = near.join(to, near[column] == to["_from"], "left")
-    return joined.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
-
-
 def _compared(near: DataFrame, docs: DataFrame, of_class: DataFrame, percent: int, width: int) -> DataFrame:
     """The links that hold, enough of them to connect each component."""
     members = near.unionByName(near.select("pivot", F.col("pivot").alias("doc_id")).distinct())
@@ -149,21 +143,17 @@ def signatures(mine: np.ndarray, percent: int) -> np.ndarray:
 
 def _signatures(percent: int, width: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners, held, sets = [], [], 0, {}
+        keys, owners, held = [], [], 0
         for batch in batches:
             for doc_id, mine in zip(batch.column("doc_id").to_numpy().tolist(), _shingles(batch.column("text"), width), strict=True):
                 if not len(mine):
                     continue
-                content = (len(mine), int(mine[0]), int(mine.sum()))
-                if content in sets:
-                    continue
-                sets[content] = doc_id
                 keys.append(signatures(mine, percent))
                 owners.append(np.full(len(keys[-1]), doc_id))
                 held += len(keys[-1])
                 if held >= HELD:
                     yield _hand_on(keys, owners, parts)
-                    keys, owners, held, sets = [], [], 0, {}
+                    keys, owners, held = [], [], 0
         if held:
             yield _hand_on(keys, owners, parts)
 
