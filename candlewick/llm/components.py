@@ -11,9 +11,10 @@ from candlewick.session import checkpoint_root
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: columns node and component.
 
-    `links` has columns a and b. Each round points every node to a smaller node near it, follows
-    those pointers twice more and keeps the links between different targets, so a chain of n links
-    takes about log(n) rounds. Nodes without links to others don't appear.
+    `links` has columns a and b. Each round points every node to its smallest neighbour, follows
+    those pointers to their ends by doubling, and keeps the links between different ends. That at
+    least halves the nodes, so rounds and doublings grow with the logarithm of the longest chain.
+    Nodes without links to others don't appear.
     """
     checkpoint_root(links.sparkSession)
     links = links.where("a <> b").select("a", "b").distinct().checkpoint()
@@ -21,18 +22,21 @@ def components(links: DataFrame) -> DataFrame:
     while links.take(1):
         ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         parents = ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        parents = parents.select("node", F.least("node", "parent").alias("parent")).checkpoint()
-        parents = _follow(_follow(parents, parents), parents).checkpoint()
-        found = parents if found is None else _follow(found, parents)
+        parents = _to_the_end(parents.select("node", F.least("node", "parent").alias("parent")).checkpoint())
+        found = parents if found is None else _renamed(found, parents, "parent").checkpoint()
         links = _renamed(_renamed(links, parents, "a"), parents, "b").where("a <> b").distinct().checkpoint()
     if found is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.withColumnRenamed("parent", "component")
 
 
-def _follow(found: DataFrame, parents: DataFrame) -> DataFrame:
-    """Replace each target by its own target, if it has one."""
-    return _renamed(found, parents, "parent")
+def _to_the_end(parents: DataFrame) -> DataFrame:
+    """Point each node to the node from which no pointer leads on."""
+    while True:
+        further = _renamed(parents.withColumn("old", F.col("parent")), parents, "parent").checkpoint()
+        parents = further.select("node", "parent")
+        if not further.where("old <> parent").take(1):
+            return parents
 
 
 def _renamed(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:

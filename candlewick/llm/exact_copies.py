@@ -18,6 +18,7 @@ from candlewick.session import work_dir
 CAPACITY = 200_000
 #: The directory has at most 2 ** 14 cells; a bucket of that depth no longer splits and just grows.
 DEEPEST = 14
+ENTRIES = "key long, text_sha256 string, keep_id long, group_size long, bucket int"
 
 
 def find_copies(docs: DataFrame, index_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -37,7 +38,7 @@ def find_copies(docs: DataFrame, index_dir: str | None = None, capacity: int = C
     prints = spark.read.parquet(f"{folder}/keys")
     directory = spark.createDataFrame(_directory(prints, capacity), "cell int, bucket int")
     write_index(bodies, directory, f"{folder}/index")
-    index = spark.read.parquet(f"{folder}/index").select("key", "text_sha256", "keep_id", "group_size")
+    index = spark.read.schema(ENTRIES).parquet(f"{folder}/index").select("key", "text_sha256", "keep_id", "group_size")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return prints.join(index, ["key", "text_sha256"]).select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 

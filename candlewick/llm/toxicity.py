@@ -46,7 +46,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     labels has doc_id and toxic (0 or 1); rows with nulls are ignored, and a doc_id with both labels
     is toxic. Null and empty texts get the score of a text without evidence. Without labels of both
-    classes every score is the share of toxic labels, or 0. An existing column toxicity is replaced.
+    classes, or without texts for them, every score is the share of toxic labels. An existing column toxicity is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
 
@@ -69,9 +69,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     shares = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     total = sum(shares.values())
+    share = min(max(shares.get(1, 0) / max(total, 1), 1e-9), 1 - 1e-9)
+    undecided = Model(np.zeros(1 << SLOTS, np.float32), np.array([*[0.0] * (len(PASSAGES) + 1), np.log(share / (1 - share))]))
     if len(shares) < 2:
-        share = min(max(shares.get(1, 0) / max(total, 1), 1e-9), 1 - 1e-9)
-        return Model(np.zeros(1 << SLOTS, np.float32), np.array([*[0.0] * (len(PASSAGES) + 1), np.log(share / (1 - share))]))
+        return undecided
     if total <= BROADCAST:
         labels = F.broadcast(labels)
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
@@ -87,7 +88,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
 
     chosen = learned.where(F.pmod(F.xxhash64(F.lit("fit"), "doc_id"), F.lit(1 << 30)) < int(min(1.0, FITTED / total) * (1 << 30)))
     rows = chosen.select("toxic", judge("text", "half").alias("evidence")).limit(2 * FITTED).collect()
-    weights = _fit_curve(np.array([r.evidence for r in rows]).reshape(len(rows), -1), np.array([r.toxic for r in rows]))
+    if not rows:
+        return undecided
+    weights = _fit_curve(np.array([r.evidence for r in rows]), np.array([r.toxic for r in rows]))
     return Model(_evidence(counts[0, 0] + counts[1, 0], counts[0, 1] + counts[1, 1]), weights)
 
 
