@@ -21,8 +21,9 @@ def coerce_double(c: Column | str) -> Column:
 
 
 def coerce_long(c: Column | str) -> Column:
-    """Text or number to BIGINT through DOUBLE, so that '1200.0' gives 1200."""
-    return coerce_double(c).try_cast("bigint")
+    """Text or number to BIGINT, exact for whole numbers; '1200.0' gives 1200."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(F.trim(c.cast("string")).try_cast("bigint"), coerce_double(c).try_cast("bigint"))
 
 
 def coerce_boolean(c: Column | str) -> Column:

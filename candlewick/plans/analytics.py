@@ -1,8 +1,7 @@
 """Analytics on clean bars: risk ratios, true range, beta, trends, sketches and models.
 
 Rolling figures are window functions over one series per ticker, like the indicators. The
-market return for beta is one row per trading date (bounded by the calendar), so it is
-broadcast to the per-ticker rows without a second shuffle of them. Sketches (quantiles, distinct
+market return for beta is one row per trading date, and Spark chooses how to join it. Sketches (quantiles, distinct
 counts) are partial aggregates, so a hot ticker or venue is combined before the shuffle.
 """
 
@@ -72,8 +71,7 @@ def average_true_range(spark: SparkSession, root: str) -> DataFrame:
 def beta_of(bars: DataFrame, n: int = TRADING_DAYS) -> DataFrame:
     """Rolling beta of each ticker's returns to the equal-weighted mean return of all tickers.
 
-    The market series has one row per trading date, bounded by the calendar rather than by the
-    number of tickers, so broadcasting it is safe; the per-ticker rows keep their partitioning.
+    The market series has one row per trading date, whatever the number of tickers.
     """
     rets = with_returns(bars)
     market = (
@@ -81,7 +79,7 @@ def beta_of(bars: DataFrame, n: int = TRADING_DAYS) -> DataFrame:
         .groupBy("date")
         .agg(F.avg("daily_return").alias("market_return"))
     )
-    joined = rets.join(F.broadcast(market), "date", "left")
+    joined = rets.join(market, "date", "left")
     w = trailing(series(), n)
     r, m = F.col("daily_return"), F.col("market_return")
     df = joined.select(

@@ -123,13 +123,17 @@ def signal_forward_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def breakouts_of(features: DataFrame) -> DataFrame:
-    """Rows whose close is strictly outside the Bollinger bands."""
+    """Rows whose close is strictly outside the Bollinger bands.
+
+    When the last closes are all equal, both bands lie on the close and rounding decides nothing.
+    """
+    apart = F.round(F.col("bollinger_upper") - F.col("bollinger_lower"), 9) > 0
     band = F.when(F.col("close") > F.col("bollinger_upper"), F.lit("upper")).when(
         F.col("close") < F.col("bollinger_lower"), F.lit("lower")
     )
     return (
         features.withColumn("band", band)
-        .where(F.col("band").isNotNull())
+        .where(F.col("band").isNotNull() & apart)
         .select("ticker", "date", "band", "close", "bollinger_upper", "bollinger_lower")
     )
 
@@ -184,8 +188,7 @@ def lagging_of(bars: DataFrame) -> DataFrame:
 
     ``missed_dates`` counts the distinct dates of any ticker after the ticker's last date up to
     the global mark. Distinct dates are bounded by the calendar (one row per trading day), so
-    the ordered index over them is small whatever the number of tickers; it is broadcast to the
-    per-ticker side, which is never shuffled again.
+    the ordered index over them is small whatever the number of tickers.
     """
     last = bars.groupBy("ticker").agg(F.max("date").alias("last_date"))
     by_date = Window.orderBy("date")
@@ -201,7 +204,7 @@ def lagging_of(bars: DataFrame) -> DataFrame:
         )
     )
     return (
-        last.join(F.broadcast(ordered), last.last_date == ordered.date)
+        last.join(ordered, last.last_date == ordered.date)
         .where(F.col("last_date") < F.col("global_mark"))
         .select(
             "ticker",

@@ -1,7 +1,7 @@
 """The feature table: Parquet in numbered versions under one root folder, or a JDBC table.
 
 Layout: ``<root>/version=<n>/year=<y>/`` holds the table's files, partitioned by the year of
-``date`` so that a daily run reads only the latest year for its mark and its key check. A version is visible once Spark's job
+``date`` (0 without a date) so that a daily run reads only the latest year for its mark and its key check. A version is visible once Spark's job
 commit has written its ``_SUCCESS`` marker, and readers take the highest visible version, so a
 replacement (a full rebuild or a per-ticker merge) switches readers from the old content to the
 new in one step and a failed write leaves the old version in place. Appends go into the current
@@ -46,6 +46,12 @@ class FeatureTable:
                     found.append(int(name[len(_PREFIX):]))
         return sorted(found)
 
+    def _next_version(self) -> int:
+        """A number above every version folder, those that a failed write left unfinished included."""
+        _, path, fs = self._fs()
+        names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+        return max((int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX)), default=0) + 1
+
     def _version_path(self, n: int) -> str:
         return f"{self.root}/{_PREFIX}{n:08d}"
 
@@ -117,7 +123,7 @@ class FeatureTable:
     def _write(self, rows: DataFrame, target: str, mode: str) -> None:
         (
             rows.select(*FEATURE_COLUMNS)
-            .withColumn("year", F.year("date"))
+            .withColumn("year", F.coalesce(F.year("date"), F.lit(0)))
             .sortWithinPartitions("year", "ticker", "date")
             .write.mode(mode)
             .partitionBy("year")
@@ -127,12 +133,11 @@ class FeatureTable:
     def append(self, rows: DataFrame) -> None:
         """Append rows as they are, creating the table with the feature schema when absent."""
         v = self.versions()
-        self._write(rows, self._version_path(v[-1] if v else 1), "append")
+        self._write(rows, self._version_path(v[-1] if v else self._next_version()), "append")
 
     def replace(self, rows: DataFrame) -> int:
         """Write ``rows`` as a new version, which readers see once it is committed."""
-        v = self.versions()
-        n = (v[-1] + 1) if v else 1
+        n = self._next_version()
         self._write(rows, self._version_path(n), "errorifexists")
         return n
 

@@ -31,6 +31,8 @@ def write_stage(batch: DataFrame, root: str, run_date: str) -> str:
         .write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -39,8 +41,8 @@ def write_stage(batch: DataFrame, root: str, run_date: str) -> str:
 def coerce_features(raw: DataFrame) -> DataFrame:
     """Text columns named as the features, coerced into the feature schema.
 
-    Numbers that are empty, unparsable or non-finite become NULL; volume goes through DOUBLE so
-    that ``1200.0`` reads as 1200; dates are ISO text and anything else is NULL; flags accept
+    Numbers that are empty, unparsable or non-finite become NULL; a volume of
+    ``1200.0`` reads as 1200; dates are ISO text and anything else is NULL; flags accept
     ``true``/``false`` in any case.
     """
     cols = []

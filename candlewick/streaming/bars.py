@@ -8,6 +8,8 @@ emitted, once the watermark has passed the day's end.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def counting_prints(trades: DataFrame, lateness_hours: float = 1.0) -> DataFrame
 
 def daily_bar_stream(trades: DataFrame, lateness_hours: float = 1.0) -> DataFrame:
     """Streaming OHLCV bars per ticker and UTC date, in append mode."""
-    delay = f"{int(24 + lateness_hours)} hours"
+    delay = f"{ceil((24 + lateness_hours) * 60)} minutes"
     prints = (
         trades.withWatermark("trade_ts", delay)
         .transform(lambda df: counting_prints(df, lateness_hours))
