@@ -5,7 +5,7 @@ Layout: ``<root>/version=<n>/year=<y>/`` holds the table's files, partitioned by
 commit has written its ``_SUCCESS`` marker, and readers take the highest visible version, so a
 replacement (a full rebuild or a per-ticker merge) switches readers from the old content to the
 new in one step and a failed write leaves the old version in place. Appends go into the current
-version; Spark's job commit makes them all-or-nothing. Old versions are left for the operator to
+version; a driver lost while it commits one can leave a part of it. Old versions are left for the operator to
 expire; this code never deletes table files.
 """
 
