@@ -5,11 +5,13 @@ is later than every date of its ticker among cleaned rows that landed earlier; l
 restatements are dropped, as the daily run's date cutoff drops them. Accepted bars extend the
 ticker's series in date order.
 
-The state per ticker is small and bounded: the last accepted date, the last 200 closes and
-volumes (enough for the longest frame and the previous row's means), the three EMA values and
-the row count. New rows are computed over that tail plus the batch's rows, so a group holds at
-most the batch's rows for one ticker plus 200, whatever the history length. Rows of one landing
-time must arrive in the same micro-batch (a landed file holds whole landing times).
+A landing time counts once it is complete: its rows are held in the ticker's state until bars that
+landed more than ``delay`` later have been read. So it doesn't matter over how many files or
+micro-batches a load is spread, and the newest landing waits for the next one.
+
+Besides the held rows, one for each date of a landing time however often it was repeated, the state
+per ticker is small and bounded: the last accepted date, the last 200 closes and volumes (enough for
+the longest frame and the previous row's means), the three EMA values and the row count.
 """
 
 from __future__ import annotations
@@ -29,10 +31,15 @@ from candlewick.sources.bars import with_bar_date
 
 HISTORY = 200
 TIE_PLACES = 9
+#: A day before all dates.
+NEVER = -(1 << 40)
+
+#: A row in the group's state: landing time in microseconds, date in days, and its values.
+HELD = {"landed": "int64", "day": "int64", "open": "float64", "high": "float64", "low": "float64", "close": "float64", "volume": "int64"}
 
 STATE = T.StructType(
     [
-        T.StructField("last_date", T.DateType()),
+        T.StructField("last_day", T.LongType()),
         T.StructField("closes", T.ArrayType(T.DoubleType())),
         T.StructField("volumes", T.ArrayType(T.LongType())),
         T.StructField("e12", T.DoubleType()),
@@ -40,9 +47,13 @@ STATE = T.StructType(
         T.StructField("sig", T.DoubleType()),
         T.StructField("n", T.LongType()),
     ]
+    + [T.StructField(f"held_{c}", T.ArrayType(T.LongType() if t == "int64" else T.DoubleType())) for c, t in HELD.items()]
 )
 
-OUTPUT = T.StructType(list(FEATURES.fields) + [T.StructField("ingested_at", T.TimestampType())])
+OUTPUT = T.StructType(
+    [T.StructField("landed", T.LongType()), T.StructField("day", T.LongType())]
+    + [f for f in FEATURES.fields if f.name != "date"]
+)
 
 
 def clean_rows(landed: DataFrame) -> DataFrame:
@@ -69,29 +80,28 @@ def clean_rows(landed: DataFrame) -> DataFrame:
     )
 
 
-def _accept(rows: pd.DataFrame, last_date) -> pd.DataFrame:
-    """Rows later than every earlier-landed date; one row per date within a landing time."""
-    rows = rows.sort_values(["ingested_at", "date", "open", "high", "low", "close", "volume"])
-    kept = []
-    mark = last_date
-    for _, g in rows.groupby("ingested_at", sort=True):
-        if mark is not None:
-            g = g[g["date"] > mark]
-        g = g.drop_duplicates("date", keep="last")
-        if len(g):
-            kept.append(g)
-            top = g["date"].max()
-            mark = top if mark is None or top > mark else mark
-    if not kept:
-        return rows.iloc[0:0]
-    return pd.concat(kept).sort_values("date")
+def _accept(rows: pd.DataFrame, last_day: int) -> pd.DataFrame:
+    """Rows later than every date that landed earlier, in date order."""
+    before = rows.groupby("landed")["day"].max().cummax().shift(fill_value=last_day).clip(lower=last_day)
+    return rows[rows["day"] > rows["landed"].map(before)].sort_values("day", ignore_index=True)
+
+
+def _once(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per landing time and date: of differing ones the largest by value."""
+    return rows.sort_values(list(HELD)).drop_duplicates(["landed", "day"], keep="last")
+
+
+def _ema(values: np.ndarray, last: float | None, span: int) -> np.ndarray:
+    """The moving average of new values, carried on from its last value if there is one."""
+    series = values if last is None else np.concatenate([[last], values])
+    return pd.Series(series).ewm(span=span, adjust=False).mean().to_numpy()[len(series) - len(values):]
 
 
 def _round_sign(x: np.ndarray) -> np.ndarray:
     return np.sign(np.round(x, TIE_PLACES))
 
 
-def _features(new: pd.DataFrame, closes, volumes, e12, e26, sig, n):
+def _features(new: pd.DataFrame, closes, volumes, e12, e26, sig):
     """Indicator values for the new rows given the ticker's tail and EMA state."""
     h = len(closes)
     c = np.concatenate([np.asarray(closes, dtype=float), new["close"].to_numpy(dtype=float)])
@@ -112,19 +122,9 @@ def _features(new: pd.DataFrame, closes, volumes, e12, e26, sig, n):
     volma = sv.rolling(20).mean()
 
     k = len(new)
-    macd = np.empty(k)
-    signal = np.empty(k)
-    a12, a26, a9 = 2 / 13, 2 / 27, 0.2
-    for i, x in enumerate(c[h:]):
-        if n + i == 0:
-            e12 = e26 = x
-            sig = 0.0
-        else:
-            e12 = e12 + a12 * (x - e12)
-            e26 = e26 + a26 * (x - e26)
-            sig = sig + a9 * ((e12 - e26) - sig)
-        macd[i] = e12 - e26
-        signal[i] = sig
+    fast, slow = _ema(c[h:], e12, 12), _ema(c[h:], e26, 26)
+    macd = fast - slow
+    signal = _ema(macd, sig, 9)
 
     tail = slice(h, h + k)
     s20, s50, s200 = sma20.to_numpy()[tail], sma50.to_numpy()[tail], sma200.to_numpy()[tail]
@@ -150,45 +150,46 @@ def _features(new: pd.DataFrame, closes, volumes, e12, e26, sig, n):
     out["sell_flag"] = np.nan_to_num(sell, nan=0).astype(bool)
     out["golden_cross"] = np.nan_to_num(golden, nan=0).astype(bool)
     out["death_cross"] = np.nan_to_num(death, nan=0).astype(bool)
-    return out, c[-HISTORY:], v[-HISTORY:], e12, e26, sig
+    return out, c[-HISTORY:], v[-HISTORY:], fast[-1], slow[-1], signal[-1]
 
 
 def advance(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Accept this batch's rows for one ticker, compute their features and update the state."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        last_date, closes, volumes, e12, e26, sig, n = state.get
-        closes, volumes = list(closes), list(volumes)
-    else:
-        last_date, closes, volumes, e12, e26, sig, n = None, [], [], None, None, None, 0
-    new = _accept(rows, last_date)
-    if len(new) == 0:
-        return
-    out, tail_c, tail_v, e12, e26, sig, = _features(new, closes, volumes, e12, e26, sig, n)
-    state.update(
-        (
-            new["date"].max(),
-            [float(x) for x in tail_c],
-            [int(x) for x in tail_v],
-            float(e12),
-            float(e26),
-            float(sig),
-            int(n + len(new)),
-        )
-    )
-    out = out.astype({"volume": "int64"})
-    yield out[FEATURE_COLUMNS + ["ingested_at"]]
-
-
-def feature_stream(landed: DataFrame) -> DataFrame:
-    """A streaming DataFrame of feature rows (plus ``ingested_at``) for accepted bars."""
-    return (
-        clean_rows(landed)
+    """Hold this batch's rows for one ticker; accept those of complete landing times, compute their
+    features and update the state."""
+    last_day, closes, volumes, e12, e26, sig, n, *held = state.get if state.exists else [NEVER, [], [], None, None, None, 0, *[[]] * len(HELD)]
+    rows = pd.DataFrame(dict(zip(HELD, held))).astype(HELD)
+    for batch in batches:
+        rows = _once(pd.concat([rows, batch[list(HELD)].astype(HELD)]))
+    watermark = state.getCurrentWatermarkMs()
+    complete = rows["landed"] <= watermark * 1000
+    new, held = _accept(rows[complete], last_day), rows[~complete]
+    if len(new):
+        out, closes, volumes, e12, e26, sig = _features(new, closes, volumes, e12, e26, sig)
+        last_day, n = int(new["day"].max()), n + len(new)
+        yield out.assign(ticker=key[0])[OUTPUT.names]
+    averages = [None if x is None else float(x) for x in (e12, e26, sig)]
+    state.update((last_day, [float(x) for x in closes], [int(x) for x in volumes], *averages, n, *(held[c].tolist() for c in HELD)))
+    if len(held):
+        state.setTimeoutTimestamp(max(int(held["landed"].min()) // 1000, watermark) + 1)
+
+
+def feature_stream(landed: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """A streaming DataFrame of feature rows (plus ``ingested_at``) for accepted bars.
+
+    ``delay`` is how long after a landing time, measured in landing times, its files may appear.
+    Rows without a date or a landing time have no place in the order and are dropped.
+    """
+    rows = clean_rows(landed).where("date IS NOT NULL AND ingested_at IS NOT NULL")
+    features = (
+        rows.withWatermark("ingested_at", delay)
+        .select("*", F.unix_micros("ingested_at").alias("landed"), F.unix_date("date").cast("long").alias("day"))
         .groupBy("ticker")
-        .applyInPandasWithState(advance, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(advance, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
+    dated = features.withColumn("date", F.date_from_unix_date(F.col("day").cast("int")))
+    return dated.select(*FEATURE_COLUMNS, F.timestamp_micros("landed").alias("ingested_at"))
 
 
 def crosses(features: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,20 +81,42 @@ def test_replace_switches_versions(spark):
     assert table.read().count() == f.count()
 
 
-def test_stream_with_restart_equals_batch(spark):
-    work = work_dir(spark, "t-stream")
+def later_loads(spark, src):
+    """Bars of another ticker that land after all of `src` and so complete its landing times."""
+    last = src.agg(F.max("ingested_at")).first()[0]
+    for days in (7, 14):
+        at = last + dt.timedelta(days=days)
+        yield spark.createDataFrame([("later", at, 1.0, 1.0, 1.0, 1.0, 1.0, 1, at)], LANDED_BARS)
+
+
+def streamed(spark, name, parts, **options):
+    """Land each part, then process what is there from the checkpoint on."""
+    work = work_dir(spark, name)
     table = FeatureTable(spark, f"{work}/features")
-    src = landed(spark, 300)
-    cut = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
-    for part in (src.where(F.col("ingested_at") < cut), src.where(F.col("ingested_at") >= cut)):
+    for part in parts:
         part.write.mode("append").parquet(f"{work}/landing")
-        stream = spark.readStream.schema(LANDED_BARS).parquet(f"{work}/landing")
+        stream = spark.readStream.schema(LANDED_BARS).options(**options).parquet(f"{work}/landing")
         sinks.run_available(feature_stream(stream), f"{work}/ckpt", sinks.validated_append(table))
-    got = table.read().orderBy("ticker", "date").toPandas()
+    return table.read().where("ticker <> 'later'").orderBy("ticker", "date").toPandas()
+
+
+def test_stream_with_restart_equals_batch(spark):
+    src = landed(spark, 300)
+    cut = dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)
+    parts = [src.where(F.col("ingested_at") < cut), src.where(F.col("ingested_at") >= cut)]
+    got = streamed(spark, "t-stream", [*parts, *later_loads(spark, src)])
     want = stock_features(clean_bars(src)).orderBy("ticker", "date").toPandas()
-    assert len(got) == len(want)
-    import pandas as pd
+    pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9, atol=1e-9)
+
 
+def test_stream_keeps_a_load_that_is_spread_over_files(spark):
+    """Later dates land first, one file per micro-batch, with a restart in between."""
+    at = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
+    src = landed(spark, 60).withColumn("ingested_at", F.lit(at)).cache()
+    cuts = [r[0] for r in src.select("bar_ts").distinct().orderBy(F.desc("bar_ts")).collect()][::20]
+    parts = [src.where((F.col("bar_ts") <= hi) & (F.col("bar_ts") > lo)).coalesce(2) for hi, lo in zip(cuts, [*cuts[1:], dt.datetime(1970, 1, 1)])]
+    got = streamed(spark, "t-bulk", [*parts, *later_loads(spark, src)], maxFilesPerTrigger=1)
+    want = stock_features(clean_bars(src)).orderBy("ticker", "date").toPandas()
     pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9, atol=1e-9)
 
 
