@@ -20,6 +20,8 @@ ROUNDS = 8
 DAMPING = 0.85
 #: Distrust over trust from which a host is blocked.
 FACTOR = 2.0
+#: Tasks over which the pages of one host are spread when they meet its verdict.
+SPREAD = 16
 
 #: Host names in a page: in absolute links and as plain text.
 _HOST = r"(?<![A-Za-z0-9.@-])(?:[A-Za-z0-9](?:[A-Za-z0-9-]{0,62})\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9.-]*[A-Za-z0-9])"
@@ -38,7 +40,10 @@ def judge_pages(pages: DataFrame, rules: tuple = RULES, rounds: int = ROUNDS) ->
     judged = named.select("page_id", "host", "path", longest.rule.alias("rule"), longest.verdict.alias("verdict"))
     hosts = host_verdicts(judged, host_links(named), rounds)
     final = F.coalesce("verdict", "host_verdict", F.lit("allow"))
-    return judged.join(hosts, "host", "left").select("page_id", "host", "path", "rule", final.alias("verdict"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    blocked = hosts.where("host_verdict = 'block'").select("host", "host_verdict", salts.alias("_salt"))
+    salted = judged.withColumn("_salt", F.pmod(F.xxhash64("page_id"), F.lit(SPREAD)).cast("int"))
+    return salted.join(blocked, ["host", "_salt"], "left").select("page_id", "host", "path", "rule", final.alias("verdict"))
 
 
 def host_links(pages: DataFrame) -> DataFrame:
