@@ -1,12 +1,8 @@
 """The feature transform: clean daily bars to the 21 feature columns.
 
-One lazy plan: after the exchange on ``ticker`` every indicator, the EMA passes and the signals
-are window functions over that partitioning, so the whole transform costs one shuffle of the bars.
-The steps are grouped by dependency into a few projections, so the plan stays shallow; windows
-with the same partition and order in one projection share one window operator and one sort.
-The 20/50/200-row means come from exact running sums (DECIMAL prices, BIGINT volumes) and a
-lag, so each costs a constant per row instead of re-reading its frame, and two equal means
-compare equal.
+It chains the single indicators of ``candlewick.operators.indicators``, so each is defined once. All
+are window functions over one series per ticker: after the exchange on ``ticker`` the whole
+transform needs no further shuffle, and indicators that nobody selects are pruned.
 """
 
 from __future__ import annotations
@@ -14,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.smoothing import alpha, block_length
-from candlewick.schema import BAR_COLUMNS
+from candlewick.operators import indicators as I
+from candlewick.schema import BAR_COLUMNS, FEATURE_COLUMNS
 
 
 def in_range(bars: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -27,10 +23,6 @@ def in_range(bars: DataFrame, start: str | None = None, end: str | None = None)
     return bars
 
 
-# Exact running sums of prices: DECIMAL(38,18), 20 integer digits (volumes sum as BIGINT).
-_PRICE_SUM = "decimal(38,18)"
-
-
 def stock_features(
     bars: DataFrame,
     start: str | None = None,
@@ -41,98 +33,14 @@ def stock_features(
 
     Windows and both EMAs start at each ticker's first bar in the range. The range filter is
     applied before the windows, so a later date cut (``new_rows``) must come after this call.
-    Clean bars have no NULL price or volume, so a frame is full once the series has n rows.
-    The steps are SQL expressions, so building the plan costs a handful of calls to the JVM.
     """
-    b12 = block_length([12, 26])
-    b9 = block_length([9])
-    a12, a26, a9 = alpha(12), alpha(26), alpha(9)
-    r12, r26, r9 = 1 - a12, 1 - a26, 1 - a9
-    w = f"PARTITION BY {key} ORDER BY date"
-
-    def frame(n):
-        return f"({w} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
-
-    def mean(sum_col, n):
-        return (
-            f"CASE WHEN __rn + 1 >= {n} THEN CAST(({sum_col} - coalesce(lag({sum_col}, {n}) "
-            f"OVER ({w}), 0)) AS DOUBLE) / {float(n)} END"
-        )
-
-    def block_sum(x, r, b):
-        return (
-            f"sum({x} * power({r!r}, -(__rn % {b}))) OVER (PARTITION BY {key}, floor(__rn / {b}) "
-            f"ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-        )
-
-    def carry(s, a, r, b, first):
-        end_value = f"CASE WHEN __rn % {b} = {b - 1} THEN {a * r ** (b - 1)!r} * {s} END"
-        return (
-            f"coalesce(last({end_value}, true) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND "
-            f"1 PRECEDING), {first})"
-        )
-
-    def value(s, c, a, r, b):
-        return f"{a!r} * power({r!r}, __rn % {b}) * {s} + power({r!r}, __rn % {b} + 1) * {c}"
-
-    def cmp(x, y, op):
-        return f"coalesce(round({x} - {y}, 9) {op} 0, false)"
-
-    step1 = in_range(bars, start, end).selectExpr(
-        *BAR_COLUMNS,
-        f"row_number() OVER ({w}) - 1 AS __rn",
-        f"lag(close) OVER ({w}) AS __prev",
-        f"sum(CAST(close AS {_PRICE_SUM})) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND "
-        "CURRENT ROW) AS __cs",
-        f"sum(volume) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS __cv",
-    )
-    step2 = step1.selectExpr(
-        "*",
-        f"{mean('__cs', 20)} AS sma_20",
-        f"{mean('__cs', 50)} AS sma_50",
-        f"{mean('__cs', 200)} AS sma_200",
-        f"CASE WHEN __rn + 1 >= 20 THEN stddev_samp(close) OVER {frame(20)} END AS __sd20",
-        f"{mean('__cv', 20)} AS vol_ma_20",
-        f"{block_sum('close', r12, b12)} AS __s12",
-        f"{block_sum('close', r26, b12)} AS __s26",
-        f"first(close) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS __x0",
-    )
-    gain = "CASE WHEN coalesce(close - __prev, 0.0) > 0 THEN close - __prev ELSE 0.0 END"
-    loss = "CASE WHEN coalesce(close - __prev, 0.0) < 0 THEN __prev - close ELSE 0.0 END"
-    step3 = step2.selectExpr(
-        "*",
-        f"CASE WHEN __rn + 1 >= 21 THEN stddev_samp(try_divide(close, __prev) - 1.0) "
-        f"OVER {frame(20)} END AS volatility_20",
-        f"CASE WHEN __rn + 1 >= 14 THEN avg({gain}) OVER {frame(14)} END AS __g",
-        f"CASE WHEN __rn + 1 >= 14 THEN avg({loss}) OVER {frame(14)} END AS __l",
-        f"lag(sma_50) OVER ({w}) AS __p50",
-        f"lag(sma_200) OVER ({w}) AS __p200",
-        f"{carry('__s12', a12, r12, b12, '__x0')} AS __c12",
-        f"{carry('__s26', a26, r26, b12, '__x0')} AS __c26",
-    )
-    macd = f"({value('__s12', '__c12', a12, r12, b12)}) - ({value('__s26', '__c26', a26, r26, b12)})"
-    step4 = step3.selectExpr("*", f"{macd} AS macd")
-    step5 = step4.selectExpr(
-        "*",
-        f"{block_sum('macd', r9, b9)} AS __s9",
-        f"first(macd) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS __m0",
-    )
-    step6 = step5.selectExpr("*", f"{carry('__s9', a9, r9, b9, '__m0')} AS __c9")
-    rsi = "CASE WHEN __l > 0 THEN 100.0 - 100.0 / (1.0 + __g / __l) WHEN __g > 0 THEN 100.0 END"
-    return step6.selectExpr(
-        *BAR_COLUMNS,
-        "sma_20",
-        "sma_50",
-        "sma_200",
-        "volatility_20",
-        f"{rsi} AS rsi",
-        "macd",
-        f"{value('__s9', '__c9', a9, r9, b9)} AS signal_line",
-        "sma_20 + 2.0 * __sd20 AS bollinger_upper",
-        "sma_20 - 2.0 * __sd20 AS bollinger_lower",
-        "vol_ma_20",
-        f"{cmp('sma_20', 'sma_50', '>')} AND {cmp(f'({rsi})', '30.0', '<')} AS buy_flag",
-        f"{cmp('sma_20', 'sma_50', '<')} AND {cmp(f'({rsi})', '70.0', '>')} AS sell_flag",
-        f"{cmp('sma_50', 'sma_200', '>')} AND {cmp('__p50', '__p200', '<=')} AS golden_cross",
-        f"{cmp('sma_50', 'sma_200', '<')} AND {cmp('__p50', '__p200', '>=')} AS death_cross",
-    )
+    df = in_range(bars, start, end).select(*BAR_COLUMNS)
+    df = I.with_sma(df, key=key)
+    df = I.with_volatility(df, key=key)
+    df = I.with_rsi(df, key=key)
+    df = I.with_bollinger(df, key=key)
+    df = I.with_volume_ma(df, key=key)
+    df = I.with_macd(df, key=key)
+    df = I.with_buy_sell(df)
+    df = I.with_crosses(df, key=key)
+    return df.select(*FEATURE_COLUMNS)

@@ -144,11 +144,18 @@ class RunResult:
     counts: DataFrame
 
 
-def _empty_result(spark, as_of, mark, first_run, batch) -> RunResult:
-    empty = batch.limit(0)
+def _empty_result(spark, as_of, mark, first_run) -> RunResult:
+    empty = spark.createDataFrame([], FEATURES)
     return RunResult(as_of, mark, first_run, None, empty, batch_counts_of(empty))
 
 
+def _result(as_of, mark, first_run, stage, appended) -> RunResult:
+    """Log how much was stored; the rows of each ticker are in ``counts``."""
+    rows, tickers = appended.agg(F.count("*"), F.count_distinct("ticker")).first()
+    log.info("run %s: %d new rows of %d tickers, staged in %s", as_of, rows, tickers, stage)
+    return RunResult(as_of, mark, first_run, stage, appended, batch_counts_of(appended))
+
+
 def stage_validate_load(
     spark: SparkSession,
     batch: DataFrame,
@@ -183,16 +190,8 @@ def first_run_backfill(
     tickers: DataFrame | None = None,
 ) -> RunResult:
     """Load the initial years of history with features into a missing or empty table."""
-    as_of = _date(as_of)
     bars = clean_bars(_only(landed, tickers))
-    batch = stock_features(history_window(bars, None, as_of, initial_years=initial_years))
-    batch = batch.checkpoint(eager=True)
-    if batch.isEmpty():
-        return _empty_result(spark, as_of, None, True, batch)
-    path, written = stage_validate_load(spark, batch, table, stage_root, as_of, replace=True)
-    counts = batch_counts_of(written)
-    log.info("first run %s: staged %s", as_of, path)
-    return RunResult(as_of, None, True, path, written, counts)
+    return _run_on_bars(spark, bars, table, stage_root, _date(as_of), None, LOOKBACK_DAYS, initial_years)
 
 
 def _only(landed: DataFrame, tickers: DataFrame | None) -> DataFrame:
@@ -201,6 +200,25 @@ def _only(landed: DataFrame, tickers: DataFrame | None) -> DataFrame:
     return landed.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
 
 
+def _run_on_bars(
+    spark: SparkSession, bars: DataFrame, table, stage_root: str, as_of, mark, lookback_days: int, initial_years: int
+) -> RunResult:
+    """A run from one mark for all tickers; without a mark, a first run.
+
+    Whether there is anything new is seen from the bars alone, before any indicator is computed.
+    The batch is computed once, by the stage write; every later step reads the stage.
+    """
+    first_run = mark is None
+    window = history_window(bars, mark, as_of, lookback_days, initial_years)
+    if new_rows(window, mark).isEmpty():
+        log.info("run %s: no new rows after %s", as_of, mark)
+        return _empty_result(spark, as_of, mark, first_run)
+    batch = new_rows(stock_features(window), mark)
+    low = None if first_run else mark + dt.timedelta(days=1)
+    path, appended = stage_validate_load(spark, batch, table, stage_root, as_of, replace=first_run, low=low)
+    return _result(as_of, mark, first_run, path, appended)
+
+
 def daily_run(
     spark: SparkSession,
     landed: DataFrame,
@@ -221,30 +239,22 @@ def daily_run(
     """
     as_of = _date(as_of)
     bars = clean_bars(_only(landed, tickers))
-    if per_ticker:
-        stored = table.read()
-        marks = (
-            stored.groupBy("ticker").agg(F.max("date").alias("mark"))
-            if stored is not None
-            else spark.createDataFrame([], "ticker string, mark date")
-        )
-        window = per_ticker_window(bars, marks, as_of, lookback_days, initial_years)
-        feats = stock_features(window.drop("mark")).join(marks, "ticker", "left")
-        batch = new_rows(feats).select(*FEATURE_COLUMNS)
-        mark = None
-    else:
-        mark = table.mark()
-        if mark is None:
-            return first_run_backfill(spark, landed, table, stage_root, as_of, initial_years, tickers)
-        window = history_window(bars, mark, as_of, lookback_days)
-        batch = new_rows(stock_features(window), mark)
-    batch = batch.checkpoint(eager=True)
+    if not per_ticker:
+        return _run_on_bars(spark, bars, table, stage_root, as_of, table.mark(), lookback_days, initial_years)
+    stored = table.read()
+    marks = (
+        stored.groupBy("ticker").agg(F.max("date").alias("mark"))
+        if stored is not None
+        else spark.createDataFrame([], "ticker string, mark date")
+    )
+    window = per_ticker_window(bars, marks, as_of, lookback_days, initial_years)
+    feats = stock_features(window.drop("mark")).join(marks, "ticker", "left")
+    batch = new_rows(feats).select(*FEATURE_COLUMNS).checkpoint(eager=True)
     if batch.isEmpty():
-        log.info("run %s: no new rows after %s", as_of, mark)
-        return _empty_result(spark, as_of, mark, False, batch)
+        log.info("run %s: no new rows", as_of)
+        return _empty_result(spark, as_of, None, False)
     path, appended = stage_validate_load(spark, batch, table, stage_root, as_of)
-    counts = batch_counts_of(appended)
-    return RunResult(as_of, mark, False, path, appended, counts)
+    return _result(as_of, None, False, path, appended)
 
 
 def catch_up(
@@ -255,49 +265,24 @@ def catch_up(
     first_day,
     last_day,
     lookback_days: int = LOOKBACK_DAYS,
+    initial_years: int = INITIAL_YEARS,
 ) -> DataFrame:
     """One daily run per calendar day from ``first_day`` through ``last_day``, in order.
 
-    Each run reads the mark the previous one left; the clean bars are computed once and kept,
-    since the landed data does not change during the sequence. Returns all appended rows.
+    Each run reads the mark the previous one left. The clean bars that the runs can need are
+    computed once and kept, since the landed data does not change during the sequence. Returns all
+    appended rows.
     """
     day, end = _date(first_day), _date(last_day)
-    cached = clean_bars(landed).persist()
-    parts = []
+    start = window_start(table.mark(), day, lookback_days, initial_years)
+    bars = clean_bars(landed).where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))).persist()
+    appended = spark.createDataFrame([], FEATURES)
     while day <= end:
-        result = daily_run_on_bars(spark, cached, table, stage_root, day, lookback_days)
-        if result is not None:
-            parts.append(result)
+        result = _run_on_bars(spark, bars, table, stage_root, day, table.mark(), lookback_days, initial_years)
+        if result.stage:
+            appended = appended.unionByName(result.appended)
         day += dt.timedelta(days=1)
-    cached.unpersist()
-    if not parts:
-        return spark.createDataFrame([], FEATURES)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def daily_run_on_bars(
-    spark: SparkSession, bars: DataFrame, table, stage_root: str, as_of, lookback_days: int = LOOKBACK_DAYS
-) -> DataFrame | None:
-    """A global-mark run over already clean (and usually cached) bars.
-
-    Days without a bar after the mark are recognised from the bars alone, before any indicator
-    is computed. The batch is computed once, by the stage write; every later step reads the
-    stage. Returns the appended rows, or None when nothing was new.
-    """
-    as_of = _date(as_of)
-    mark = table.mark()
-    if mark is None:
-        raise ValueError("a catch-up sequence starts from a stored mark")
-    fresh = bars.where((F.col("date") > F.lit(mark)) & (F.col("date") <= F.lit(as_of)))
-    if fresh.isEmpty():
-        return None
-    batch = new_rows(stock_features(history_window(bars, mark, as_of, lookback_days)), mark)
-    _, appended = stage_validate_load(
-        spark, batch, table, stage_root, as_of, low=mark + dt.timedelta(days=1)
-    )
+    bars.unpersist()
     return appended
 
 
@@ -318,7 +303,7 @@ def upsert_restated(
     A ticker is affected when a row of it landed after ``since`` with a date on or before the
     ticker's latest stored date. For those tickers, features over all their clean bars up to that
     date replace their stored rows (updated, inserted, or removed when no clean bar backs them);
-    other tickers keep their rows. The merged content is written as a new table version, so
+    other tickers keep their rows. Without affected tickers nothing is written. The merged content is written as a new table version, so
     readers never see a half-merged ticker. Returns the rows written for affected tickers.
     """
     from candlewick.functions.dates import utc_instant
@@ -334,7 +319,10 @@ def upsert_restated(
         .where(F.col("date") <= F.col("last_date"))
         .select("ticker", "last_date")
         .distinct()
+        .checkpoint(eager=True)
     )
+    if affected.isEmpty():
+        return spark.createDataFrame([], FEATURES)
     bars = clean_bars(landed.join(affected.select("ticker"), "ticker", "left_semi"))
     bars = bars.join(affected, "ticker").where(F.col("date") <= F.col("last_date")).drop("last_date")
     recomputed = stock_features(bars).checkpoint(eager=True)

@@ -9,6 +9,7 @@ per-ticker group downstream by the length of the calendar, not by the size of th
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +29,17 @@ def with_bar_date(landed: DataFrame) -> DataFrame:
 def latest_versions(landed: DataFrame) -> DataFrame:
     """One row per (ticker, date): the version with the latest ``ingested_at``.
 
-    Exact repeats collapse; among differing rows that share the latest ``ingested_at`` the
-    largest by value is taken, so the choice is deterministic on a retry. The aggregate is
-    partial, so repeated keys are combined before the shuffle.
+    Exact repeats collapse; among differing rows that share the latest ``ingested_at`` eight bits
+    of their hash decide, and if those are equal, too, any one row is taken whole. The aggregate is
+    partial, so repeated keys are combined before the shuffle, and orders by one BIGINT, so Spark
+    hashes the rows instead of sorting them.
     """
-    v = F.max(F.struct("ingested_at", *PRICE_FIELDS)).alias("v")
-    return (
-        with_bar_date(landed)
-        .groupBy("ticker", "date")
-        .agg(v)
-        .select("ticker", "date", *[F.col(f"v.{c}").alias(c) for c in PRICE_FIELDS + ["ingested_at"]])
+    micros = F.coalesce(F.unix_micros("ingested_at"), F.lit(-(2**54)))
+    order = F.shiftleft(micros, 8).bitwiseOR(F.xxhash64(*PRICE_FIELDS).bitwiseAND(F.lit(255)))
+    keyed = with_bar_date(landed).withColumn("__order", order)
+    return keyed.groupBy("ticker", "date").agg(
+        *[F.max_by(c, "__order").alias(c) for c in PRICE_FIELDS],
+        F.max("ingested_at").alias("ingested_at"),
     )
 
 
@@ -125,26 +127,37 @@ def scan_bars(
     )
 
 
+def time_order(instant: str, tie: Column) -> Column:
+    """One number that sorts by an instant and then by a whole number; a NULL comes first.
+
+    Aggregates that order by it keep fixed-width state, so Spark hashes them; ordering by a struct
+    makes it sort the input before and after the shuffle.
+    """
+    micros = F.coalesce(F.unix_micros(instant), F.lit(-(10**17))).cast("decimal(18,0)")
+    tie = F.coalesce(tie, F.lit(-(2**63))).cast("decimal(19,0)")
+    return (micros * F.lit(Decimal(2 * 10**19)) + tie).cast("decimal(38,0)")
+
+
 def daily_bars_from_trades(trades: DataFrame) -> DataFrame:
     """One OHLCV bar per ticker and UTC trading date from tick prints.
 
-    Copies of a print (same ``trade_id``) count once and prints without a price are ignored.
+    Copies of a print repeat its whole row and count once; prints without a price are ignored.
     Open is the earliest print (ties to the smallest id), close the latest (ties to the largest
-    id). Copies are removed by a partial aggregate on ``trade_id`` and bars are built by a second
-    partial aggregate, so neither a copied print nor a hot ticker reaches one task whole.
+    id). Copies are removed by a partial aggregate over the columns read and bars are built by a
+    second one, so neither a copied print nor a hot ticker reaches one task whole.
     """
     prints = (
         trades.where(F.col("price").isNotNull())
         .select("trade_id", "ticker", "trade_ts", "price", "size")
-        .dropDuplicates(["trade_id"])
+        .distinct()
         .withColumn("date", utc_date("trade_ts"))
+        .withColumn("__order", time_order("trade_ts", F.col("trade_id")))
     )
-    order = F.struct("trade_ts", "trade_id")
     return prints.groupBy("ticker", "date").agg(
-        F.min_by("price", order).alias("open"),
+        F.min_by("price", "__order").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
+        F.max_by("price", "__order").alias("close"),
         F.sum("size").alias("volume"),
     ).select(*BAR_COLUMNS)
 

@@ -1,12 +1,12 @@
 """The feature table: Parquet in numbered versions under one root folder, or a JDBC table.
 
-Layout: ``<root>/version=<n>/year=<y>/`` holds the table's files, partitioned by the year of
-``date`` (0 without a date) so that a daily run reads only the latest year for its mark and its key check. A version is visible once Spark's job
-commit has written its ``_SUCCESS`` marker, and readers take the highest visible version, so a
-replacement (a full rebuild or a per-ticker merge) switches readers from the old content to the
-new in one step and a failed write leaves the old version in place. Appends go into the current
-version; a driver lost while it commits one can leave a part of it. Old versions are left for the operator to
-expire; this code never deletes table files.
+Layout: ``<root>/version=<n>/load=<m>/year=<y>/``. Every write, an append or a replacement, goes to
+a load folder of its own, partitioned by the year of ``date`` (0 without a date). A load is visible
+once Spark's job commit has written its ``_SUCCESS`` marker, so readers see all of its rows or none.
+Readers take the loads of the highest version that has one; a replacement starts a new version and
+so switches them from the old content to the new in one step. Replacing the content also gathers the
+files of many small appends. Old versions and unfinished loads are left for the operator to expire;
+this code never deletes table files. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from candlewick.schema import FEATURE_COLUMNS, FEATURES
 
-_PREFIX = "version="
-
-
 class FeatureTable:
     """A versioned Parquet feature table at ``root``."""
 
@@ -28,120 +25,92 @@ class FeatureTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
+    def _folders(self, pattern: str) -> list[str]:
+        """Paths below the root that match a pattern; none when the root does not exist."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [st.getPath().toString() for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, pattern)) or []]
 
     def versions(self) -> list[int]:
-        """Committed version numbers, ascending; empty when the root does not exist."""
-        jvm, path, fs = self._fs()
-        if not fs.exists(path):
-            return []
-        found = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    found.append(int(name[len(_PREFIX):]))
-        return sorted(found)
-
-    def _next_version(self) -> int:
-        """A number above every version folder, those that a failed write left unfinished included."""
-        _, path, fs = self._fs()
-        names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
-        return max((int(n[len(_PREFIX):]) for n in names if n.startswith(_PREFIX)), default=0) + 1
-
-    def _version_path(self, n: int) -> str:
-        return f"{self.root}/{_PREFIX}{n:08d}"
+        """Version numbers with a committed load, ascending; empty when the root does not exist."""
+        return sorted({_number(p, "version") for p in self._folders("version=*/load=*/_SUCCESS")})
+
+    def _new_load(self, version: int) -> str:
+        """A folder that no write has used, those that failed included."""
+        path = f"version={version:08d}"
+        last = max((_number(p, "load") for p in self._folders(f"{path}/load=*")), default=0)
+        return f"{self.root}/{path}/load={last + 1:08d}"
 
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def read(self) -> DataFrame | None:
-        """The current content, or None when the table does not exist yet."""
-        v = self.versions()
-        if not v:
+    def _years(self) -> dict[int, list[str]] | None:
+        """The current version's committed folders by year, or None when there is no table yet."""
+        versions = self.versions()
+        if not versions:
             return None
-        return self._read_version(v[-1])
-
-    def _read_version(self, n: int) -> DataFrame:
-        path = self._version_path(n)
-        years = self._years(n)
-        if not years:
+        path = f"version={versions[-1]:08d}"
+        committed = {_number(p, "load") for p in self._folders(f"{path}/load=*/_SUCCESS")}
+        years: dict[int, list[str]] = {}
+        for p in self._folders(f"{path}/load=*/year=*"):
+            if _number(p, "load") in committed:
+                years.setdefault(_number(p, "year"), []).append(p)
+        return years
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], FEATURES)
-        df = self.spark.read.option("basePath", path).parquet(
-            *[f"{path}/year={y}" for y in years]
-        )
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in FEATURES.fields])
-
-    def _years(self, n: int) -> list[int]:
-        jvm, _, fs = self._fs()
-        vpath = jvm.org.apache.hadoop.fs.Path(self._version_path(n))
-        if not fs.exists(vpath):
-            return []
-        return sorted(
-            int(st.getPath().getName()[5:])
-            for st in fs.listStatus(vpath)
-            if st.isDirectory() and st.getPath().getName().startswith("year=")
-        )
+        return self.spark.read.schema(FEATURES).parquet(*folders)
+
+    def read(self) -> DataFrame | None:
+        """The current content, or None when the table does not exist yet."""
+        years = self._years()
+        return None if years is None else self._rows([p for paths in years.values() for p in paths])
 
     def read_since(self, start) -> DataFrame | None:
         """Rows dated on or after ``start``; only the year folders that can hold them are read."""
-        v = self.versions()
-        if not v:
+        years = self._years()
+        if years is None:
             return None
-        path = self._version_path(v[-1])
-        years = [y for y in self._years(v[-1]) if y >= start.year]
-        if not years:
-            return self.spark.createDataFrame([], FEATURES)
-        df = self.spark.read.option("basePath", path).parquet(*[f"{path}/year={y}" for y in years])
-        return df.where(F.col("date") >= F.lit(start)).select(
-            *[F.col(f.name).cast(f.dataType) for f in FEATURES.fields]
-        )
+        return self._rows([p for y, paths in years.items() if y >= start.year for p in paths]).where(F.col("date") >= F.lit(start))
 
     def mark(self):
         """Latest stored date over all tickers, or None for a missing or empty table.
 
-        Only the latest year folder is scanned, and only its ``date`` column.
+        Only the latest year's folders are scanned, and only their ``date`` column.
         """
-        v = self.versions()
-        if not v:
-            return None
-        for y in reversed(self._years(v[-1])):
-            path = self._version_path(v[-1])
-            m = (
-                self.spark.read.option("basePath", path)
-                .parquet(f"{path}/year={y}")
-                .agg(F.max("date").alias("m"))
-                .first()["m"]
-            )
-            if m is not None:
-                return m
-        return None
-
-    def _write(self, rows: DataFrame, target: str, mode: str) -> None:
+        years = self._years()
+        return self._rows(years[max(years)]).agg(F.max("date")).first()[0] if years else None
+
+    def _write(self, rows: DataFrame, target: str) -> None:
         (
             rows.select(*FEATURE_COLUMNS)
             .withColumn("year", F.coalesce(F.year("date"), F.lit(0)))
             .sortWithinPartitions("year", "ticker", "date")
-            .write.mode(mode)
-            .partitionBy("year")
+            .write.partitionBy("year")
             .parquet(target)
         )
 
     def append(self, rows: DataFrame) -> None:
-        """Append rows as they are, creating the table with the feature schema when absent."""
-        v = self.versions()
-        self._write(rows, self._version_path(v[-1] if v else self._next_version()), "append")
+        """Append rows as they are, all or none, creating the table when absent."""
+        versions = self.versions()
+        if versions:
+            self._write(rows, self._new_load(versions[-1]))
+        else:
+            self.replace(rows)
 
     def replace(self, rows: DataFrame) -> int:
         """Write ``rows`` as a new version, which readers see once it is committed."""
-        n = self._next_version()
-        self._write(rows, self._version_path(n), "errorifexists")
+        n = max((_number(p, "version") for p in self._folders("version=*")), default=0) + 1
+        self._write(rows, self._new_load(n))
         return n
 
 
+def _number(path: str, folder: str) -> int:
+    return int(path.rpartition(f"/{folder}=")[2].partition("/")[0])
+
+
 @dataclass
 class JdbcFeatureTable:
     """The feature table in a database reached through Spark's JDBC source.
@@ -152,7 +121,7 @@ class JdbcFeatureTable:
 
     spark: SparkSession
     url: str
-    table: str = "stocks_features"
+    table: str
     properties: dict[str, str] = field(default_factory=dict)
 
     def _reader(self):
@@ -174,11 +143,21 @@ class JdbcFeatureTable:
         return None if df is None else df.where(F.col("date") >= F.lit(start))
 
     def mark(self):
+        """Latest stored date, or None for a missing or empty table: the next run is a first run."""
+        if self.read() is None:
+            return None
         df = self._reader().option("query", f"SELECT MAX(date) AS mark FROM {self.table}").load()
         return df.first()["mark"]
 
     def append(self, rows: DataFrame) -> None:
-        w = rows.select(*FEATURE_COLUMNS).coalesce(1).write.format("jdbc").mode("append")
+        self._write(rows, "append")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content; the table is emptied first, in a transaction of its own."""
+        self._write(rows, "overwrite")
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        w = rows.select(*FEATURE_COLUMNS).coalesce(1).write.format("jdbc").mode(mode).option("truncate", True)
         w = w.option("url", self.url).option("dbtable", self.table).option("batchsize", 1000)
         w = w.option("createTableColumnTypes", "ticker VARCHAR(32)")
         for k, v in self.properties.items():

@@ -128,3 +128,36 @@ def test_one_exchange_for_the_whole_transform(spark):
     plan = f._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Window" in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_catch_up_starts_a_missing_table_and_goes_on_from_its_mark(spark):
+    work = work_dir(spark, "t-catch-up")
+    table = FeatureTable(spark, f"{work}/features")
+    src = landed(spark, 400)
+    added = R.catch_up(spark, src, table, f"{work}/stage", "2025-01-30", "2025-02-02")
+    want = stock_features(clean_bars(src)).where("date <= '2025-02-02'")
+    assert added.count() == want.count() == table.read().count()
+    assert table.mark() == dt.date(2025, 2, 2)
+
+
+def test_upsert_writes_nothing_without_restated_tickers(spark):
+    table = FeatureTable(spark, f"{work_dir(spark, 't-no-upsert')}/features")
+    src = landed(spark, 100)
+    table.replace(stock_features(clean_bars(src)))
+    assert R.upsert_restated(spark, src, table).count() == 0
+    assert table.versions() == [1]
+
+
+def test_cleaning_hashes_and_combines_before_the_shuffle(spark):
+    path = work_dir(spark, "t-clean-plan")
+    landed(spark, 20).write.parquet(f"{path}/bars")
+    plan = clean_bars(spark.read.parquet(f"{path}/bars"))._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan and "SortAggregate" not in plan and "Sort [" not in plan
+
+
+def test_features_of_a_very_large_close(spark):
+    src = landed(spark, 30, tickers=("AA",))
+    huge = src.withColumns({c: F.lit(1e21) for c in ("open", "high", "low", "close", "adj_close")}).withColumn("ticker", F.lit("HUGE"))
+    rows = stock_features(clean_bars(src.unionByName(huge))).where("ticker = 'HUGE'").orderBy("date").collect()
+    assert rows[18].sma_20 is None and rows[29].sma_20 == pytest.approx(1e21)
+    assert rows[29].rsi is None and not rows[29].buy_flag

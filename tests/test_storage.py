@@ -33,3 +33,22 @@ def test_a_retry_after_a_failed_write_succeeds(spark, tmp_path):
     assert table.read().count() == 2 and table.mark() == dt.date(2025, 3, 4)
     table.append(feature_rows(spark, ("C", None, 3)))
     assert table.read().where("date is null").count() == 2
+
+
+def test_a_half_finished_append_is_never_visible(spark, tmp_path):
+    table = FeatureTable(spark, str(tmp_path / "features"))
+    day = dt.date(2025, 3, 4)
+    table.append(feature_rows(spark, ("A", day, 1)))
+    table.append(feature_rows(spark, ("B", day, 2)))
+    (tmp_path / "features/version=00000001/load=00000002/_SUCCESS").unlink()
+    assert [r.ticker for r in table.read().collect()] == ["A"]
+    table.append(feature_rows(spark, ("B", dt.date(2024, 3, 4), 2)))
+    assert sorted(r.ticker for r in table.read().collect()) == ["A", "B"]
+    assert [r.ticker for r in table.read_since(day).collect()] == ["A"] and table.mark() == day
+
+
+def test_an_empty_table_has_no_mark(spark, tmp_path):
+    table = FeatureTable(spark, str(tmp_path / "features"))
+    assert table.read() is None and table.mark() is None
+    table.append(feature_rows(spark, ("A", None, 1)).where("false"))
+    assert table.read().count() == 0 and table.mark() is None
