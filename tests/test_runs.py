@@ -11,7 +11,7 @@ from candlewick.plans import incremental as R
 from candlewick.plans.features import stock_features
 from candlewick.schema import LANDED_BARS
 from candlewick.session import work_dir
-from candlewick.sources.bars import clean_bars
+from candlewick.sources.bars import clean_bars, daily_bars_from_trades
 from candlewick.sources.feature_table import FeatureTable
 from candlewick.sources.stage import read_stage, write_stage
 from candlewick.streaming import sinks
@@ -148,10 +148,10 @@ def test_upsert_writes_nothing_without_restated_tickers(spark):
     assert table.versions() == [1]
 
 
-def test_cleaning_hashes_and_combines_before_the_shuffle(spark):
-    path = work_dir(spark, "t-clean-plan")
-    landed(spark, 20).write.parquet(f"{path}/bars")
-    plan = clean_bars(spark.read.parquet(f"{path}/bars"))._jdf.queryExecution().executedPlan().toString()
+def test_bars_from_trades_hash_and_combine_before_the_shuffle(spark):
+    path = work_dir(spark, "t-trades-plan")
+    spark.createDataFrame([(1, "A", LANDED_AT, 2.0, 3)], "trade_id long, ticker string, trade_ts timestamp, price double, size long").write.parquet(f"{path}/trades")
+    plan = daily_bars_from_trades(spark.read.parquet(f"{path}/trades"))._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan and "SortAggregate" not in plan and "Sort [" not in plan
 
 
