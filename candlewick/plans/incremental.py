@@ -142,18 +142,20 @@ class RunResult:
     stage: str | None
     appended: DataFrame
     counts: DataFrame
+    #: Latest date that this run stored, or else the mark that it began with.
+    last: dt.date | None = None
 
 
 def _empty_result(spark, as_of, mark, first_run) -> RunResult:
     empty = spark.createDataFrame([], FEATURES)
-    return RunResult(as_of, mark, first_run, None, empty, batch_counts_of(empty))
+    return RunResult(as_of, mark, first_run, None, empty, batch_counts_of(empty), mark)
 
 
 def _result(as_of, mark, first_run, stage, appended) -> RunResult:
     """Log how much was stored; the rows of each ticker are in ``counts``."""
-    rows, tickers = appended.agg(F.count("*"), F.count_distinct("ticker")).first()
-    log.info("run %s: %d new rows of %d tickers, staged in %s", as_of, rows, tickers, stage)
-    return RunResult(as_of, mark, first_run, stage, appended, batch_counts_of(appended))
+    rows, last = appended.agg(F.count("*"), F.max("date")).first()
+    log.info("run %s: %d new rows, staged in %s", as_of, rows, stage)
+    return RunResult(as_of, mark, first_run, stage, appended, batch_counts_of(appended), last or mark)
 
 
 def stage_validate_load(
@@ -269,16 +271,18 @@ def catch_up(
 ) -> DataFrame:
     """One daily run per calendar day from ``first_day`` through ``last_day``, in order.
 
-    Each run reads the mark the previous one left. The clean bars that the runs can need are
+    Each run starts from the mark the previous one left. The clean bars that the runs can need are
     computed once and kept, since the landed data does not change during the sequence. Returns all
     appended rows.
     """
     day, end = _date(first_day), _date(last_day)
-    start = window_start(table.mark(), day, lookback_days, initial_years)
+    mark = table.mark()
+    start = window_start(mark, day, lookback_days, initial_years)
     bars = clean_bars(landed).where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))).persist()
     appended = spark.createDataFrame([], FEATURES)
     while day <= end:
-        result = _run_on_bars(spark, bars, table, stage_root, day, table.mark(), lookback_days, initial_years)
+        result = _run_on_bars(spark, bars, table, stage_root, day, mark, lookback_days, initial_years)
+        mark = result.last
         if result.stage:
             appended = appended.unionByName(result.appended)
         day += dt.timedelta(days=1)
