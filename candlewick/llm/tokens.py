@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,8 @@ from candlewick.llm.words import WHITE_SPACE, byte_hashes, text_buffers
 
 RANKS = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The marker between documents. Where a text holds it, it is one token and cuts the text in two.
+MARKER, MARKER_ID = "<|endoftext|>", 50256
 #: Chunks that a task remembers; beyond that it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -38,9 +41,10 @@ class Encoder:
     def __init__(self, folder: str) -> None:
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode_text = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._bytes_of = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, rank in ranks.items():
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={MARKER: MARKER_ID})
+        self.encode_text = partial(encoding.encode, allowed_special="all")
+        self._bytes_of = np.zeros(max(*ranks.values(), MARKER_ID) + 1, np.int64)
+        for token, rank in (ranks | {MARKER.encode(): MARKER_ID}).items():
             self._bytes_of[rank] = len(token)
         self._forget()
 
@@ -77,9 +81,12 @@ class Encoder:
         return Encoded(self._ids[0][source], until[np.searchsorted(starts, offsets)], until[:-1])
 
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Encode new chunks. Those that begin with white space are encoded as one text and told apart by their bytes."""
+        """Encode new chunks. Those of white space and a word are encoded as one text and told apart by their bytes.
+
+        White space at a chunk's end would run into the next chunk's, so such chunks are encoded alone.
+        """
         spans = np.empty((2, len(starts)), np.int64)
-        together = _IS_SPACE[data[starts]]
+        together = _IS_SPACE[data[starts]] & ~_IS_SPACE[data[ends - 1]] & ~_maybe_wide_space(data, ends)
         for i in np.flatnonzero(~together).tolist():
             ids = self.encode_text(data[starts[i] : ends[i]].tobytes().decode())
             spans[:, i] = self._n_ids, self._n_ids + len(ids)
@@ -121,8 +128,11 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     begins = np.zeros(len(data), bool)
     begins[1:] = space[1:] & ~space[:-1]
     at = np.flatnonzero(begins)
-    before = data[at - 1]
-    doubtful = _LATE[before] & ((data[np.maximum(at - 2, 0)] == 0xC2) | np.isin(data[np.maximum(at - 3, 0)], [0xE1, 0xE2, 0xE3]))
-    begins[at[doubtful]] = False
+    begins[at[_maybe_wide_space(data, at)]] = False
     begins[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     return np.flatnonzero(begins)
+
+
+def _maybe_wide_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where the character before may be white space beyond ASCII."""
+    return _LATE[data[at - 1]] & ((data[np.maximum(at - 2, 0)] == 0xC2) | np.isin(data[np.maximum(at - 3, 0)], [0xE1, 0xE2, 0xE3]))

@@ -2,8 +2,11 @@
 
 import random
 
+import pyarrow as pa
+
 from candlewick.llm import token_counts, toxicity, url_filter
 from candlewick.llm.components import components
+from candlewick.llm.tokens import Encoder
 
 
 def test_edited_texts_are_counted_right(spark, tokenizer_dir):
@@ -26,6 +29,20 @@ def test_edited_texts_are_counted_right(spark, tokenizer_dir):
     assert token_counts.count_tokens(docs.limit(0), tokenizer_dir).count() == 0
 
 
+def test_new_chunks_do_not_run_into_each_other(tokenizer_dir):
+    """The texts are made up; they end in white space, begin with blank lines or hold the marker between documents."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    dice = random.Random(7)
+    parts = ["\n", "\n\n", " ", "\t", "\u00a0", "\u3000", "<|endoftext|>", "<|endoftext", "Bar", "it's", "é", "12"]
+    texts = ["Foo\n", "Foo\n\nBar", "a <|endoftext|>\n\nb<|endoftext|>", *("".join(dice.choices(parts, k=dice.randrange(9))) for _ in range(3000))]
+    for batch in (texts[:3], texts):
+        found = Encoder(tokenizer_dir).encode(pa.array(batch))
+        for text, a, b in zip(batch, found.first[:-1], found.first[1:], strict=True):
+            assert found.ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_toxic_texts_are_told_apart(spark):
     """The insults are made up, and the labels of the judged texts are never seen."""
     dice = random.Random(5)
