@@ -3,6 +3,7 @@
 Hosts that only allow rules fit are trusted seeds, hosts with blocked pages are distrusted ones.
 Trust runs along links as a personalised PageRank, distrust runs against them: who links to a
 blocked host shares its distrust. A host is blocked if its distrust exceeds its trust by a factor.
+Hosts that pages only link to are part of the graph; rules for whole hosts make them seeds too.
 All of it is Spark SQL.
 """
 
@@ -35,10 +36,9 @@ def judge_pages(pages: DataFrame, rules: tuple = RULES, rounds: int = ROUNDS) ->
     columns than page_id, url and html are ignored, and a null html has no links.
     """
     named = pages.select("page_id", "html", *_host_and_path(F.col("url").cast("string")))
-    fits = [F.when(_fits(host, path), F.struct(F.lit(len(host + path)).alias("size"), F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))) for verdict, host, path in rules]
-    longest = F.array_max(F.array(*fits))
+    longest = _longest_rule(rules)
     judged = named.select("page_id", "host", "path", longest.rule.alias("rule"), longest.verdict.alias("verdict"))
-    hosts = host_verdicts(judged, host_links(named), rounds)
+    hosts = host_verdicts(judged, host_links(named), rules, rounds)
     final = F.coalesce("verdict", "host_verdict", F.lit("allow"))
     salts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
     blocked = hosts.where("host_verdict = 'block'").select("host", "host_verdict", salts.alias("_salt"))
@@ -52,25 +52,32 @@ def host_links(pages: DataFrame) -> DataFrame:
     Besides what the pages name, a host links to the domain that it belongs to.
     """
     named = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(_HOST), F.lit(0)), _lower))
-    parent = F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1)
-    targets = F.array_union(F.coalesce(named, F.array().cast("array<string>")), F.array(parent))
+    targets = F.array_union(F.coalesce(named, F.array().cast("array<string>")), F.array(_parent("host")))
     links = pages.where("host <> ''").select(F.col("host").alias("source"), F.explode(targets).alias("target"))
     return links.where("target <> '' and target <> source").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def host_verdicts(judged: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """host and host_verdict, from pages with host and verdict and from links between hosts."""
+def host_verdicts(judged: DataFrame, links: DataFrame, rules: tuple = RULES, rounds: int = ROUNDS) -> DataFrame:
+    """host and host_verdict of all hosts with pages, from pages with host and verdict and from links between hosts.
+
+    A host without pages is judged as its front page would be, and links to the domain that it belongs to.
+    """
     checkpoint_root(judged.sparkSession)
     blocked = F.count_if(F.col("verdict") == "block")
     allowed = F.count_if(F.col("verdict") == "allow")
-    hosts = judged.where("host <> ''").groupBy("host").agg((blocked / F.count("*")).alias("bad"), F.when(blocked == 0, allowed / F.count("*")).otherwise(0.0).alias("good")).checkpoint()
-    known = hosts.select("host")
-    links = links.join(known.withColumnRenamed("host", "source"), "source", "left_semi").join(known.withColumnRenamed("host", "target"), "target", "left_semi").checkpoint()
+    crawled = judged.where("host <> ''").groupBy("host").agg((blocked / F.count("*")).alias("bad"), F.when(blocked == 0, allowed / F.count("*")).otherwise(0.0).alias("good")).checkpoint()
+    links = links.checkpoint()
+    others = links.select(F.explode(_domains(F.col("target"))).alias("host")).distinct().join(crawled, "host", "left_anti").checkpoint()
+    verdict = F.coalesce(_longest_rule(rules).verdict, F.lit(""))
+    front = others.withColumn("path", F.lit("/")).select("host", (verdict == "block").cast("double").alias("bad"), (verdict == "allow").cast("double").alias("good"))
+    hosts = crawled.union(front).checkpoint()
+    upward = others.select(F.col("host").alias("source"), _parent("host").alias("target"), F.lit(1).cast("long").alias("links")).where("target <> ''")
+    links = links.union(upward).checkpoint()
     backward = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
     trust = _spread(hosts.select("host", F.col("good").alias("seed")), links, rounds)
     distrust = _spread(hosts.select("host", F.col("bad").alias("seed")), backward, rounds)
     both = trust.withColumnRenamed("score", "trust").join(distrust.withColumnRenamed("score", "distrust"), "host")
-    return both.select("host", F.when(F.col("distrust") > FACTOR * F.col("trust"), "block").otherwise("allow").alias("host_verdict"))
+    return both.join(crawled, "host", "left_semi").select("host", F.when(F.col("distrust") > FACTOR * F.col("trust"), "block").otherwise("allow").alias("host_verdict"))
 
 
 def _spread(seeds: DataFrame, links: DataFrame, rounds: int) -> DataFrame:
@@ -97,5 +104,22 @@ def _lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def _parent(host: str) -> Column:
+    """The domain that a host belongs to, empty if that is a top-level one."""
+    return F.regexp_extract(host, r"^[^.]+\.(.+\..+)$", 1)
+
+
+def _domains(host: Column) -> Column:
+    """A host and all domains that it belongs to, without the top-level one."""
+    labels = F.split(host, r"\.")
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+
+
+def _longest_rule(rules: tuple) -> Column:
+    """The longest rule that fits the columns host and path: size, rule and verdict, else null."""
+    fits = [F.when(_fits(host, path), F.struct(F.lit(len(host + path)).alias("size"), F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict"))) for verdict, host, path in rules]
+    return F.array_max(F.array(*fits))
+
+
 def _fits(host: str, path: str) -> Column:
     return ((F.col("host") == host) | F.col("host").endswith(f".{host}")) & F.col("path").startswith(path)

@@ -90,6 +90,18 @@ def test_pages_follow_the_longest_rule_then_the_graph(spark):
     assert url_filter.judge_pages(pages.limit(0)).count() == 0
 
 
+def test_hosts_without_pages_pass_distrust_on(spark):
+    """The pages are made up; neither spam.net nor ads.shady.example.com has a page here."""
+    pages = [
+        (1, "https://fan.example.io/", '<a href="https://spam.net/x">win</a>'),
+        (2, "https://guest.example.org/", "see ads.shady.example.com"),
+        (3, "https://shady.example.com/de/", None),
+        (4, "https://calm.example.io/", "see quiet.example.org"),
+    ]
+    found = {r.page_id: r.verdict for r in url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "block", 2: "block", 3: "block", 4: "allow"}
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.range(200).selectExpr("id + 1 as a", "id as b").union(spark.sql("select 500L as a, 400L as b"))
     found = {r.node: r.component for r in components(links).collect()}
