@@ -18,16 +18,17 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 #: A run of token characters with a letter and a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 
 WINDOW = 20
 #: Character class: who belongs to it, and the bits of entropy from which a window counts.
 CLASSES = (("hex", r"^[0-9a-fA-F]+$", 3.0), ("alphanumeric", r"^[0-9A-Za-z]+$", 3.6), ("base64", r"", 3.8))
 #: Strings that look random but aren't secret: UUIDs, dates and versions, paths and words joined by dashes, placeholders.
+#: No group repeats here: Java's matcher would run out of stack on a long path.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9_/-]+$",
-    r"^/?([A-Za-z]+|[0-9]+)([/_-]+([A-Za-z]+|[0-9]+))*/?$",
+    r"^(?!.*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]))/?[A-Za-z0-9](?:[A-Za-z0-9/_-]*[A-Za-z0-9])?/?$",
     r"(?i)example|placeholder|x{6}|0{8}|123456789",
 )
 
