@@ -21,8 +21,8 @@ from candlewick.llm.words import slices
 
 LENGTH = 2048
 END_ID = 1
-#: Documents in a group that is packed on its own.
-GROUP = 50_000
+#: Documents, and bytes of text, in a group that is packed on its own, about. A token has at least one byte.
+GROUP, GROUP_BYTES = 50_000, 64_000_000
 
 _PIECE = "struct<start:long,length:int,ids_crc32:long,doc_tokens:long,ids:binary>"
 
@@ -44,15 +44,17 @@ def pack(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
     others are carried along. The result depends on the rows and on `groups` alone.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    group = F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(groups)).cast("int")
+    group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)).cast("int")
     dealt = pieces.repartitionById(groups, group)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     return dealt.mapInArrow(_packed(length), f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = LENGTH, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = LENGTH, with_ids: bool = True, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """The pieces of all documents with their places in sequences."""
-    return pack(token_pieces(docs, tokenizer_dir, length, with_ids=with_ids), docs.count() // GROUP + 1, length)
+    size = docs.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0)).alias("bytes")).first()
+    groups = max(size["rows"] // GROUP, size["bytes"] // group_bytes) + 1
+    return pack(token_pieces(docs, tokenizer_dir, length, with_ids=with_ids), groups, length)
 
 
 def _pieces(folder: str, length: int, end_id: int, with_ids: bool):
