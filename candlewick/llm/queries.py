@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import benchmark_leaks, exact_copies, packing, repeated_passages, secrets, sharding, similar_documents, toxicity, url_filter
+from candlewick.llm import benchmark_leaks, exact_copies, packing, repeated_passages, secrets, sharding, similar_documents, suffix_repeats, toxicity, url_filter
 from candlewick.llm.corpus_tables import benchmark, documents, labels, pages
 
 
@@ -70,6 +70,12 @@ def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
 
 
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once 50-byte strings of earlier documents are removed."""
+    kept = suffix_repeats.remove_repeated_strings(documents(spark, folder))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each crawled page."""
     return url_filter.judge_pages(pages(spark, folder))
