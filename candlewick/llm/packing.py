@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.tokens import encoder
 from candlewick.llm.words import slices
+from candlewick.session import work_dir
 
 LENGTH = 2048
 END_ID = 1
@@ -51,10 +52,20 @@ def pack(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str, length: int = LENGTH, with_ids: bool = True, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """The pieces of all documents with their places in sequences."""
+    """The pieces of all documents with their places in sequences.
+
+    Only sizes take part in the packing. The ids stay in a stored table and meet their places at the end.
+    """
     size = docs.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0)).alias("bytes")).first()
     groups = max(size["rows"] // GROUP, size["bytes"] // group_bytes) + 1
-    return pack(token_pieces(docs, tokenizer_dir, length, with_ids=with_ids), groups, length)
+    pieces = token_pieces(docs, tokenizer_dir, length, with_ids=with_ids)
+    if not with_ids:
+        return pack(pieces, groups, length)
+    path = work_dir(docs.sparkSession, "token-pieces")
+    pieces.withColumn("piece", F.monotonically_increasing_id()).write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    places = pack(stored.drop("ids"), groups, length).select("piece", "sequence_id", "offset")
+    return stored.join(places, "piece").drop("piece")
 
 
 def _pieces(folder: str, length: int, end_id: int, with_ids: bool):
