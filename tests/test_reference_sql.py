@@ -2,6 +2,8 @@
 
 import pytest
 
+from candlewick.plans import backfill as PF
+from candlewick.plans import backtests as PT
 from candlewick.plans import bars as PB
 from candlewick.plans import indicators as PI
 from candlewick.plans import reports as PR
@@ -39,6 +41,9 @@ CASES = {
     "signal_forward_returns": (PR.signal_forward_returns, PR.SIGNAL_FORWARD_RETURNS_SQL, ["signal"]),
     "bollinger_breakouts": (PR.bollinger_breakouts, PR.BOLLINGER_BREAKOUTS_SQL, TD),
     "feature_slice": (PR.feature_slice, PR.FEATURE_SLICE_SQL, TD),
+    "cross_strategy_backtest": (PT.cross_strategy_backtest, PT.CROSS_STRATEGY_BACKTEST_SQL, ["ticker", "entry_date"]),
+    "signal_forward_returns_by_year": (PT.signal_forward_returns_by_year, PT.SIGNAL_FORWARD_RETURNS_BY_YEAR_SQL, ["year", "sector", "signal"]),
+    "backfill_requests": (PF.backfill_requests, PF.BACKFILL_REQUESTS_SQL, ["ticker", "from_date"]),
     "lagging_tickers": (PR.lagging_tickers, PR.LAGGING_TICKERS_SQL, TK),
 }
 
