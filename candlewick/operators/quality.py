@@ -16,7 +16,12 @@ CHECKS = ["null_date", "duplicate_key", "close_positive"]
 
 
 class QualityGateError(ValueError):
-    """Raised when a batch fails a check; ``check`` names the first failed one."""
+    """Raised when a batch fails a check; ``check`` names the first failed one.
+
+    ``stage`` is the folder of the rejected batch, if it was staged.
+    """
+
+    stage: str | None = None
 
     def __init__(self, check: str, violations: int):
         self.check = check

@@ -15,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.operators.quality import validate
+from candlewick.operators.quality import QualityGateError, validate
 from candlewick.plans.features import stock_features
 from candlewick.schema import FEATURE_COLUMNS, FEATURES
 from candlewick.sources.bars import clean_bars
+from candlewick.sources.run_log import RunLog
 from candlewick.sources.stage import read_stage, write_stage
 
 log = logging.getLogger(__name__)
@@ -174,7 +175,11 @@ def stage_validate_load(
     """
     path = write_stage(batch, stage_root, str(run_date))
     staged = read_stage(spark, path)
-    validate(staged)
+    try:
+        validate(staged)
+    except QualityGateError as e:
+        e.stage = path
+        raise
     if replace:
         staged = staged.checkpoint(eager=True)
         table.replace(staged)
@@ -268,12 +273,14 @@ def catch_up(
     last_day,
     lookback_days: int = LOOKBACK_DAYS,
     initial_years: int = INITIAL_YEARS,
+    run_log: RunLog | None = None,
 ) -> DataFrame:
     """One daily run per calendar day from ``first_day`` through ``last_day``, in order.
 
-    Each run starts from the mark the previous one left. The clean bars that the runs can need are
-    computed once and kept, since the landed data does not change during the sequence. Returns all
-    appended rows.
+    Each run starts from the mark the previous one left. A run whose batch fails a check stores nothing,
+    and the next day's run follows from the same mark; any other error ends the sequence. The clean bars
+    that the runs can need are computed once and kept, since the landed data does not change during the
+    sequence. Returns all appended rows; ``run_log`` also keeps what each run did.
     """
     day, end = _date(first_day), _date(last_day)
     mark = table.mark()
@@ -281,10 +288,20 @@ def catch_up(
     bars = clean_bars(landed).where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))).persist()
     appended = spark.createDataFrame([], FEATURES)
     while day <= end:
-        result = _run_on_bars(spark, bars, table, stage_root, day, mark, lookback_days, initial_years)
-        mark = result.last
-        if result.stage:
-            appended = appended.unionByName(result.appended)
+        found, failed, stage, loaded = mark, None, None, None
+        try:
+            result = _run_on_bars(spark, bars, table, stage_root, day, mark, lookback_days, initial_years)
+        except QualityGateError as e:
+            log.error("run %s: stored nothing, %s", day, e)
+            failed, stage = e.check, e.stage
+        else:
+            mark, stage = result.last, result.stage
+            if stage:
+                loaded = result.appended
+                appended = appended.unionByName(loaded)
+        if run_log:
+            read = history_window(bars, found, day, lookback_days, initial_years)
+            run_log.add(day, found, read, read_stage(spark, stage) if stage else None, loaded, failed)
         day += dt.timedelta(days=1)
     bars.unpersist()
     return appended

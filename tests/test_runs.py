@@ -13,6 +13,7 @@ from candlewick.schema import LANDED_BARS
 from candlewick.session import work_dir
 from candlewick.sources.bars import clean_bars, daily_bars_from_trades
 from candlewick.sources.feature_table import FeatureTable
+from candlewick.sources.run_log import RunLog
 from candlewick.sources.stage import read_stage, write_stage
 from candlewick.streaming import sinks
 from candlewick.streaming.features import feature_stream
@@ -140,6 +141,29 @@ def test_catch_up_starts_a_missing_table_and_goes_on_from_its_mark(spark):
     assert table.mark() == dt.date(2025, 2, 2)
 
 
+def test_catch_up_goes_on_after_a_failed_check_and_logs_it(spark):
+    work = work_dir(spark, "t-bad-day")
+    table, run_log = FeatureTable(spark, f"{work}/features"), RunLog(spark, f"{work}/log")
+    src = landed(spark, 400)
+    table.replace(stock_features(clean_bars(src)).where("date <= '2025-01-28'"))
+    # One bad price on the 29th that the provider restates on the 31st would still be in the 30th's batch.
+    bad = landed(spark, 395, tickers=("AA",), bad_close_on=dt.date(2025, 1, 29)).where("date(bar_ts) = '2025-01-29'")
+    good_days = src.where("ticker <> 'AA' or date(bar_ts) <> '2025-01-29'")
+    added = R.catch_up(spark, good_days.unionByName(bad), table, f"{work}/stage", "2025-01-28", "2025-01-30", run_log=run_log)
+    assert added.count() == 0 and table.mark() == dt.date(2025, 1, 28)
+    logged = sorted((r.run_date.day, r.ticker or "", r.mark.day, r.new_rows, r.loaded_rows, r.failed_check) for r in run_log.read().collect())
+    names = ["", "AA", "BB"]
+    assert logged == [
+        *((28, t, 28, 0, 0, None) for t in names),
+        *((29, t, 28, n, 0, "close_positive") for t, n in zip(names, (2, 1, 1))),
+        *((30, t, 28, n, 0, "close_positive") for t, n in zip(names, (4, 2, 2))),
+    ]
+    # The restated bar lands, and the next run makes up for all missed days.
+    R.catch_up(spark, src, table, f"{work}/stage", "2025-01-31", "2025-02-01", run_log=run_log)
+    assert table.mark() == dt.date(2025, 2, 1)
+    assert [r.loaded_rows for r in run_log.read().where("ticker is null and run_date > '2025-01-30'").orderBy("run_date").collect()] == [6, 2]
+
+
 def test_upsert_writes_nothing_without_restated_tickers(spark):
     table = FeatureTable(spark, f"{work_dir(spark, 't-no-upsert')}/features")
     src = landed(spark, 100)
