@@ -301,7 +301,8 @@ def catch_up(
                 appended = appended.unionByName(loaded)
         if run_log:
             read = history_window(bars, found, day, lookback_days, initial_years)
-            run_log.add(day, found, read, read_stage(spark, stage) if stage else None, loaded, failed)
+            batch = spark.read.csv(stage, header=True) if stage else None
+            run_log.add(day, found, read, batch, loaded, failed)
         day += dt.timedelta(days=1)
     bars.unpersist()
     return appended
@@ -348,5 +349,5 @@ def upsert_restated(
     bars = bars.join(affected, "ticker").where(F.col("date") <= F.col("last_date")).drop("last_date")
     recomputed = stock_features(bars).checkpoint(eager=True)
     kept = stored.join(affected.select("ticker"), "ticker", "left_anti")
-    table.replace(kept.unionByName(recomputed))
+    table.replace(kept.unionByName(recomputed, allowMissingColumns=True), table.added_columns())
     return recomputed
