@@ -9,18 +9,22 @@ Keys must be unique per (key, order); clean bars guarantee that.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import signals as S
 from candlewick.functions.windows import (
+    full,
     lead,
     pct_change,
     rolling_mean,
     rolling_std,
     series,
     shift,
+    trailing,
 )
 from candlewick.operators.smoothing import with_ema
 
@@ -33,9 +37,31 @@ def with_sma(
     key: str = "ticker",
     order: str = "date",
 ) -> DataFrame:
-    """Simple moving averages ``{prefix}{n}`` of ``value`` over the last n rows."""
+    """Simple moving averages ``{prefix}{n}`` of ``value`` over the last n rows.
+
+    Spark adds up a trailing frame anew for every row. So long sums are put together from short ones:
+    20 and 50 rows from sums of 10, 200 rows from sums of 50. Unlike running totals these never hold more
+    than their own rows, so neither old values nor rounding carry over.
+    """
     w = series(key, order)
-    return df.withColumns({f"{prefix}{n}": rolling_mean(value, n, w) for n in periods})
+    name = lambda n: f"__sum_{n}"
+    short = min(periods) if any(n % 10 for n in periods) else 10
+    sums = df.withColumn(name(short), F.when(full(value, short, w), F.sum(value).over(trailing(w, short))))
+    done, left = [short], sorted(set(periods) - {short})
+    while left:
+        parts = {n: max((m for m in done if n % m == 0), default=None) for n in left}
+        now = {}
+        for n, m in parts.items():
+            better = any(n % k == 0 and k > (m or 0) for k in left if k < n)
+            if m and not better:
+                now[name(n)] = reduce(add, [shift(name(m), w, k) if k else F.col(name(m)) for k in range(0, n, m)])
+            elif not m and not better:
+                now[name(n)] = F.when(full(value, n, w), F.sum(value).over(trailing(w, n)))
+        sums = sums.withColumns(now)
+        done += [n for n in left if name(n) in now]
+        left = [n for n in left if n not in done]
+    means = {f"{prefix}{n}": F.col(name(n)) / n for n in periods}
+    return sums.withColumns(means).drop(*map(name, done))
 
 
 def with_rolling_std(

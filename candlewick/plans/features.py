@@ -35,12 +35,13 @@ def stock_features(
     applied before the windows, so a later date cut (``new_rows``) must come after this call.
     """
     df = in_range(bars, start, end).select(*BAR_COLUMNS)
+    # First the averages whose blocks must be sorted, while rows are narrow.
+    df = I.with_macd(df, key=key)
     df = I.with_sma(df, key=key)
     df = I.with_volatility(df, key=key)
     df = I.with_rsi(df, key=key)
     df = I.with_bollinger(df, key=key)
     df = I.with_volume_ma(df, key=key)
-    df = I.with_macd(df, key=key)
     df = I.with_buy_sell(df)
     df = I.with_crosses(df, key=key)
     return df.select(*FEATURE_COLUMNS)

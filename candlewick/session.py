@@ -20,6 +20,8 @@ def build_session(app: str = "candlewick", master: str | None = None, **conf: st
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # The feature transform alone has over 100 generated classes, the default; with less room each run compiles them anew.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     settings.update(conf)
     for k, v in settings.items():
