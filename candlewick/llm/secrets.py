@@ -33,14 +33,15 @@ ALLOWED = (
 )
 
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-_SPANS = "array<struct<start:int,end:int,rank:int,kind:string>>"
+#: In the order that spans are sorted by.
+_SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
 
 def find_secrets(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """For each document: doc_id, base and spans.
 
     base holds what the patterns find (kinds assign, access and hex), spans those and the kind
-    entropy; both are arrays of start, end (exclusive, in characters), rank and kind, in text order.
+    entropy; both are arrays of start, rank, end (exclusive, in characters) and kind, by start and then rank.
     Null and empty texts have none. Rows repeat as they come; other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -71,7 +72,7 @@ def _spans(kind: str, rank: int, pattern: str, accept=None) -> Column:
     found = _positions(kind, pattern)
     if accept:
         found = F.filter(found, lambda x: accept(x.match))
-    named = F.transform(found, lambda x: F.struct(x.start.alias("start"), x.end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind")))
+    named = F.transform(found, lambda x: F.struct(x.start.alias("start"), F.lit(rank).alias("rank"), x.end.alias("end"), F.lit(kind).alias("kind")))
     return F.when(F.size(kind) > 0, named).otherwise(F.array()).cast(_SPANS)
 
 
@@ -80,7 +81,7 @@ def _random_spans(window: int) -> Column:
     found = F.filter(_positions("entropy", CANDIDATE), lambda x: ~allowed(x.match))
     within = F.transform(found, lambda x: F.struct(x.start.alias("at"), _hot_windows(x.match, window).alias("hot")))
     hot = F.filter(within, lambda x: x.hot.first.isNotNull())
-    named = F.transform(hot, lambda x: F.struct((x["at"] + x.hot.first).alias("start"), (x["at"] + x.hot.last).alias("end"), F.lit(3).alias("rank"), F.lit("entropy").alias("kind")))
+    named = F.transform(hot, lambda x: F.struct((x["at"] + x.hot.first).alias("start"), F.lit(3).alias("rank"), (x["at"] + x.hot.last).alias("end"), F.lit("entropy").alias("kind")))
     return F.when(F.size("entropy") > 0, named).otherwise(F.array()).cast(_SPANS)
 
 
@@ -93,11 +94,9 @@ def _hot_windows(match: Column, window: int) -> Column:
     for _, members, bits in reversed(CLASSES[:-1]):
         least = F.when(F.rlike(match, F.lit(members)), bits).otherwise(least)
     weight = F.array(*(F.lit(n * log2(n) if n else 0.0) for n in range(window + 2)))
-    code = lambda i: F.instr(F.lit(_ALPHABET), F.substring(match, i, F.lit(1)))
 
-    def slide(state: Column, i: Column) -> Column:
-        enters = code(i)
-        leaves = F.when(i > window, code(i - window)).otherwise(0)
+    def slide(state: Column, at: Column) -> Column:
+        i, enters, leaves = at.i, at.enters, at.leaves
         n_in, n_out = F.get(state.counts, enters), F.get(state.counts, leaves)
         same = enters == leaves
         total = F.when(same, state.total).otherwise(
@@ -114,4 +113,8 @@ def _hot_windows(match: Column, window: int) -> Column:
 
     nothing = F.lit(None).cast("int")
     start = F.struct(F.array_repeat(F.lit(0), len(_ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"), nothing.alias("first"), nothing.alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(match)), start, slide, lambda s: F.struct(s.first.alias("first"), s["last"].alias("last")))
+    # Each character is looked up once; finding the i-th in a string takes time in proportion to i.
+    codes = F.transform(F.filter(F.split(match, ""), lambda c: c != ""), lambda c: F.instr(F.lit(_ALPHABET), c))
+    steps = lambda codes: F.transform(codes, lambda code, i: F.struct((i + 1).alias("i"), code.alias("enters"), F.when(i >= window, F.get(codes, i - window)).otherwise(0).alias("leaves")))
+    ends = lambda s: F.struct(s.first.alias("first"), s["last"].alias("last"))
+    return F.transform(F.array(codes), lambda codes: F.aggregate(steps(codes), start, slide, ends))[0]
