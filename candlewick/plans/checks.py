@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.functions.dates import utc_date
+from candlewick.functions.dates import utc_instant
 from candlewick.operators.quality import fault_counts, non_positive, quality_report
 from candlewick.sources.bars import with_bar_date
 from candlewick.sources.tables import read_table
@@ -52,8 +54,10 @@ def check_close_positive(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, root: str, day: str = "2025-09-12") -> DataFrame:
     """The three checks over the rows that landed on one UTC day, in order, with the blocker."""
-    batch = landed_batch(spark, root).where(utc_date("ingested_at") == F.to_date(F.lit(day)))
-    return quality_report(batch)
+    # Plain bounds on the column let the scan skip files and row groups of other days.
+    start, end = utc_instant(day), utc_instant(str(dt.date.fromisoformat(day) + dt.timedelta(days=1)))
+    landed = landed_batch(spark, root).where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+    return quality_report(landed)
 
 
 def bars_quality_report(spark: SparkSession, root: str) -> DataFrame:
