@@ -1,8 +1,10 @@
 """Deal documents to shards over a weighted tree of regions, racks and shards.
 
-At each level a document draws a number for every child from a hash of its doc_id and the child's
-name, scaled by the child's weight, and goes to the smallest. A change of weight below one child
-moves documents only into or out of that child; a new region takes documents only into itself.
+A document draws a number for every shard from a hash of its doc_id and the shard's number, scaled by
+the shard's weight. A rack's draw is the smallest of its shards', a region's the smallest of its
+racks'; so each of them draws as its total weight demands. From the top down, the document goes to the
+child with the smallest draw. As a shard's draw never changes with its neighbours, a change of weight
+moves documents only into or out of that shard, and a new shard takes documents only into itself.
 """
 
 from __future__ import annotations
@@ -20,33 +22,28 @@ Tree = dict[str, dict[str, dict[int, float]]]
 
 
 def layout(shards: int) -> Tree:
-    """Equal shards in full regions; each shard beyond those is a region of its own until a region is full."""
+    """Equal shards, filling one rack and one region after the other."""
     tree: Tree = {}
-    full = shards // REGION * REGION
     for shard in range(shards):
-        region = f"region {shard // REGION}" if shard < full else f"region {full // REGION}, shard {shard}"
-        tree.setdefault(region, {}).setdefault(f"{region}, rack {shard % REGION // RACK}", {})[shard] = 1.0
+        tree.setdefault(f"region {shard // REGION}", {}).setdefault(f"rack {shard // RACK}", {})[shard] = 1.0
     return tree
 
 
 def shard_of(doc_id: Column, tree: Tree) -> Column:
     """The shard of a document. A missing doc_id is a value like any other."""
-    children: dict[str, list[tuple[str, float]]] = {"": []}
-    for region, racks in tree.items():
-        children[""].append((region, sum(w for shards in racks.values() for w in shards.values())))
-        children[region] = [(rack, sum(shards.values())) for rack, shards in racks.items()]
-        children |= {rack: [(str(shard), w) for shard, w in shards.items()] for rack, shards in racks.items()}
-    entry = lambda name, weight: F.struct(F.lit(name).alias("name"), F.lit(float(weight)).alias("weight"))
-    known = F.create_map(*(x for node, below in children.items() for x in (F.lit(node), F.array(*(entry(*c) for c in below)))))
 
-    def draw(child: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, child["name"]), 11).cast("double") + 0.5) / float(1 << 53)
-        return F.struct((-F.log(uniform) / child.weight).alias("drawn"), child["name"].alias("name"))
+    def draw(shard: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(doc_id, shard.number), 11).cast("double") + 0.5) / float(1 << 53)
+        return F.struct((-F.log(uniform) / shard.weight).alias("drawn"), shard.number.alias("shard"))
 
-    node = F.lit("")
-    for _ in range(3):
-        node = F.array_min(F.transform(F.element_at(known, node), draw))["name"]
-    return node.cast("int")
+    def smallest(node: dict) -> Column:
+        """The draw of a rack or region, with the shard that made it."""
+        if all(isinstance(below, dict) for below in node.values()):
+            return F.array_min(F.array(*(smallest(below) for below in node.values())))
+        shards = (F.struct(F.lit(number).alias("number"), F.lit(float(weight)).alias("weight")) for number, weight in node.items())
+        return F.array_min(F.transform(F.array(*shards), draw))
+
+    return smallest(tree)["shard"]
 
 
 def assign_shards(docs: DataFrame, tree: Tree) -> DataFrame:
@@ -54,14 +51,15 @@ def assign_shards(docs: DataFrame, tree: Tree) -> DataFrame:
 
     Rows of a shard are numbered in blocks of bounded size, so no task holds a whole shard. Null
     texts, repeated rows and missing doc_ids are dealt like all others. Existing columns shard and
-    slot are replaced.
+    slot are replaced, all others kept under any name.
     """
     blocks = docs.count() // (BLOCK * sum(len(s) for racks in tree.values() for s in racks.values())) + 1
     spread = F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.lit(blocks))
-    dealt = docs.drop("shard", "slot").select("*", shard_of(F.col("doc_id"), tree).alias("shard"), spread.alias("_block"))
-    sizes = dealt.groupBy("shard", "_block").count()
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("_block")) - F.col("count")
-    firsts = sizes.select("shard", "_block", before.alias("_first"))
-    numbered = dealt.withColumn("_row", F.row_number().over(Window.partitionBy("shard", "_block").orderBy("doc_id")) - 1)
-    return numbered.join(firsts, ["shard", "_block"]).withColumn("slot", F.col("_first") + F.col("_row")).drop("_block", "_first", "_row")
-
+    longest = max(map(len, docs.columns))
+    block, row, first = (name.rjust(longest + 6, "_") for name in ("block", "row", "first"))  # longer than any column's name
+    dealt = docs.drop("shard", "slot").select("*", shard_of(F.col("doc_id"), tree).alias("shard"), spread.alias(block))
+    sizes = dealt.groupBy("shard", block).count()
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy(block)) - F.col("count")
+    firsts = sizes.select("shard", block, before.alias(first))
+    numbered = dealt.withColumn(row, F.row_number().over(Window.partitionBy("shard", block).orderBy("doc_id")) - 1)
+    return numbered.join(firsts, ["shard", block]).withColumn("slot", F.col(first) + F.col(row)).drop(block, first, row)
