@@ -15,10 +15,13 @@ from pyspark.sql import SparkSession
 
 #: A task hands on what it holds once it has so many hashes (about 100 MB with working copies).
 HELD = 2_000_000
+#: Hashes that the owner of a range gets, about (64 MB, and some 250 MB with working copies).
+SHARE = 4_000_000
 
 
-def partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def partitions(spark: SparkSession, hashes: int = 0) -> int:
+    """Spark's own number of shuffle partitions, or more if each would own over SHARE of so many hashes."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-hashes // SHARE))
 
 
 def range_rows(keys: np.ndarray, owners: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes]]:

@@ -5,6 +5,9 @@ size. If the domain of shingles is cut into more parts than that, some part hold
 in both sets, and its hash is a signature that they share. Sizes are banded by powers of two; sets
 near the next band sign for it, too. Of its parts a set signs the fullest ones only: as many as can
 differ, plus one. Both sets rank parts alike, so the fullest part that they share is signed by both.
+There are some parts to spare, so that sets hardly ever have to sign empty parts, which unrelated sets
+share. In the smallest sets each element is a part, and all subsets that leave out at most one are
+signed: two such sets are similar only if they are equal after that.
 
 1. Equal sets become one class, so copies are never compared.
 2. Tasks that own a range of signatures link each signature's documents to the smallest doc_id
@@ -30,6 +33,10 @@ from candlewick.session import checkpoint_root
 
 WIDTH = 5
 PERCENT = 80
+#: Parts beyond those that can differ, at least.
+SPARE = 5
+#: Larger sets have about one signature for two shingles or fewer; the smallest up to 1.5 for each.
+SHINGLES_PER_SIGNATURE = 2
 #: Shingles of one block of a pivot's documents; a task holds two blocks (64 MB).
 BLOCK = 4_000_000
 
@@ -45,13 +52,14 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, width: int = WIDT
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    parts = partitions(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = docs.select("doc_id", _set_of(width)("text").alias("set")).select("doc_id", "set.*").checkpoint()
     classes = sets.where("doc_id is not null and n_shingles > 0").groupBy("content", "n_shingles").agg(F.min("doc_id").alias("class_id")).checkpoint()
     of_class = sets.where("n_shingles > 0").join(classes, ["content", "n_shingles"]).select("doc_id", "n_shingles", "class_id").checkpoint()
     copies = of_class.where("doc_id <> class_id").select("doc_id").distinct()
     different = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti")
+    elements = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    parts = partitions(spark, elements // SHINGLES_PER_SIGNATURE)
     signed = different.mapInArrow(_signatures(percent, width, parts), "part int, keys binary, owners binary")
     near = signed.repartitionById(parts, "part").mapInArrow(_pivots, "pivot long, doc_id long").distinct().checkpoint()
     links = _compared(near, docs, of_class, percent, width)
@@ -124,23 +132,34 @@ def signatures(mine: np.ndarray, percent: int) -> np.ndarray:
     """The PartEnum signatures of a set of sorted hashes."""
     size, signed = len(mine), []
     largest = size * 100 // percent
+    if _is_small(size, percent):
+        whole = mix(mine).sum()
+        signed.append(mix(np.array([whole])))
+        if 100 * (size - 1) >= percent * size:
+            signed.append(mix(whole - mix(mine)))
+    if _is_small(largest, percent):
+        return np.concatenate(signed)
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(mix(mine), out=sums[1:])
     for band in {size.bit_length(), largest.bit_length()}:
         top = (1 << band) - 1
-        parts = 6 * (2 * top * (100 - percent) // (100 + percent)) // 5 + 1
+        differ = 2 * top * (100 - percent) // (100 + percent)
+        parts = max(6 * differ // 5 + 1, differ + SPARE)
         differ = (size + min(largest, top)) * (100 - percent) // (100 + percent)
         part = ((mine >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         ends = np.searchsorted(part, np.arange(1, parts + 1, dtype=np.uint64))
         starts = np.concatenate([[0], ends[:-1]])
         content = mix((sums[ends] - sums[starts]) ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
-        if parts > differ + 1:
-            rank = ((size - (ends - starts)).astype(np.uint64) << np.uint64(40)) | (content >> np.uint64(24))
-            content = content[np.argpartition(rank, differ)[: differ + 1]]
-        signed.append(content)
+        rank = ((size - (ends - starts)).astype(np.uint64) << np.uint64(40)) | (content >> np.uint64(24))
+        signed.append(content[np.argpartition(rank, differ)[: differ + 1]])
     return np.concatenate(signed)
 
 
+def _is_small(size: int, percent: int) -> bool:
+    """Whether similar sets of up to this size are equal once each leaves out at most one element."""
+    return (size - 1) * (100 - percent) < 100 + percent
+
+
 def _signatures(percent: int, width: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, owners, held = [], [], 0
