@@ -1,8 +1,13 @@
 """Allow or block pages by URL rules and, where no rule fits, by the link graph of their hosts.
 
-Hosts that only allow rules fit are trusted seeds, hosts with blocked pages are distrusted ones.
-Trust runs along links as a personalised PageRank, distrust runs against them: who links to a
-blocked host shares its distrust. A host is blocked if its distrust exceeds its trust by a factor.
+Hosts that only allow rules fit are trusted seeds, hosts with blocked pages are distrusted ones. A
+page divides itself among the hosts that it names, and a host's pages count alike.
+
+Trust runs along links as a personalised PageRank. Its part in the plain PageRank tells which share of
+a host's standing comes from trusted hosts. Distrust runs against the links: it tells how often someone
+who follows them from a host ends at blocked pages. A host is blocked if its distrust exceeds its share
+of trust by LIMIT. Both lie between 0 and 1, however large the graph is, so one odd link among many
+pages blocks nobody. Pages that a rule blocks weigh on hosts that link to them, not on their own host.
 Hosts that pages only link to are part of the graph; rules for whole hosts make them seeds too.
 All of it is Spark SQL.
 """
@@ -19,8 +24,8 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 
 ROUNDS = 8
 DAMPING = 0.85
-#: Distrust over trust from which a host is blocked.
-FACTOR = 2.0
+#: Distrust beyond the share of trust from which a host is blocked.
+LIMIT = 0.2
 #: Tasks over which the pages of one host are spread when they meet its verdict.
 SPREAD = 16
 
@@ -47,14 +52,15 @@ def judge_pages(pages: DataFrame, rules: tuple = RULES, rounds: int = ROUNDS) ->
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """How many pages of one host name another: source, target and links.
+    """Links between hosts from pages with host and html: source, target and links.
 
-    Besides what the pages name, a host links to the domain that it belongs to.
+    A page counts 1 in all, divided among the hosts that it names and the domain that its host belongs to.
     """
     named = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(_HOST), F.lit(0)), _lower))
     targets = F.array_union(F.coalesce(named, F.array().cast("array<string>")), F.array(_parent("host")))
-    links = pages.where("host <> ''").select(F.col("host").alias("source"), F.explode(targets).alias("target"))
-    return links.where("target <> '' and target <> source").groupBy("source", "target").agg(F.count("*").alias("links"))
+    others = pages.where("host <> ''").select("host", F.filter(targets, lambda x: (x != "") & (x != F.col("host"))).alias("targets"))
+    links = others.select(F.col("host").alias("source"), F.size("targets").alias("named"), F.explode("targets").alias("target"))
+    return links.groupBy("source", "target").agg(F.sum(1 / F.col("named")).alias("links"))
 
 
 def host_verdicts(judged: DataFrame, links: DataFrame, rules: tuple = RULES, rounds: int = ROUNDS) -> DataFrame:
@@ -65,33 +71,38 @@ def host_verdicts(judged: DataFrame, links: DataFrame, rules: tuple = RULES, rou
     checkpoint_root(judged.sparkSession)
     blocked = F.count_if(F.col("verdict") == "block")
     allowed = F.count_if(F.col("verdict") == "allow")
-    crawled = judged.where("host <> ''").groupBy("host").agg((blocked / F.count("*")).alias("bad"), F.when(blocked == 0, allowed / F.count("*")).otherwise(0.0).alias("good")).checkpoint()
+    trusted = F.when(blocked == 0, allowed / F.count("*")).otherwise(0.0)
+    crawled = judged.where("host <> ''").groupBy("host").agg((blocked / F.count("*")).alias("bad"), trusted.alias("good"), F.count("*").alias("pages")).checkpoint()
     links = links.checkpoint()
     others = links.select(F.explode(_domains(F.col("target"))).alias("host")).distinct().join(crawled, "host", "left_anti").checkpoint()
     verdict = F.coalesce(_longest_rule(rules).verdict, F.lit(""))
     front = others.withColumn("path", F.lit("/")).select("host", (verdict == "block").cast("double").alias("bad"), (verdict == "allow").cast("double").alias("good"))
-    hosts = crawled.union(front).checkpoint()
-    upward = others.select(F.col("host").alias("source"), _parent("host").alias("target"), F.lit(1).cast("long").alias("links")).where("target <> ''")
-    links = links.union(upward).checkpoint()
-    backward = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
-    trust = _spread(hosts.select("host", F.col("good").alias("seed")), links, rounds)
-    distrust = _spread(hosts.select("host", F.col("bad").alias("seed")), backward, rounds)
-    both = trust.withColumnRenamed("score", "trust").join(distrust.withColumnRenamed("score", "distrust"), "host")
-    return both.join(crawled, "host", "left_semi").select("host", F.when(F.col("distrust") > FACTOR * F.col("trust"), "block").otherwise("allow").alias("host_verdict"))
-
-
-def _spread(seeds: DataFrame, links: DataFrame, rounds: int) -> DataFrame:
-    """Personalised PageRank from seeds with host and seed: host and score."""
-    total = seeds.agg(F.sum("seed")).first()[0] or 1.0
-    out = links.groupBy("source").agg(F.sum("links").alias("out"))
-    shares = links.join(out, "source").select("source", "target", (F.col("links") / F.col("out")).alias("share")).checkpoint()
-    scores = seeds.select("host", (F.col("seed") / total).alias("score"))
+    hosts = crawled.drop("pages").union(front).checkpoint()
+    shares = links.join(crawled, links["source"] == crawled["host"]).select("source", "target", (F.col("links") / F.col("pages")).alias("share"))
+    upward = others.select(F.col("host").alias("source"), _parent("host").alias("target"), F.lit(1.0).alias("share")).where("target <> ''")
+    scores = host_scores(hosts, shares.union(upward).checkpoint(), rounds)
+    verdicts = scores.select("host", F.when(F.col("distrust") > LIMIT + F.col("trust") / F.col("rank"), "block").otherwise("allow").alias("host_verdict"))
+    return verdicts.join(crawled, "host", "left_semi")
+
+
+def host_scores(hosts: DataFrame, shares: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """PageRank over hosts with host, good and bad, and over links with source, target and share.
+
+    Returns host, trust (PageRank with `good` as the seeds), rank (with all hosts as seeds) and distrust
+    (how likely links lead from the host to blocked pages). A source's shares add up to at most 1.
+    """
+    scores = hosts.select("host", "bad", F.col("good").alias("trust"), F.lit(1.0).alias("rank"), F.lit(0.0).alias("distrust"))
     for n in range(1, rounds + 1):
-        passed = shares.join(scores, shares["source"] == scores["host"]).groupBy("target").agg(F.sum(F.col("score") * F.col("share")).alias("passed"))
-        scores = seeds.join(passed, seeds["host"] == passed["target"], "left").select("host", ((1 - DAMPING) * F.col("seed") / total + DAMPING * F.coalesce("passed", F.lit(0.0))).alias("score"))
-        if n % 4 == 0 or n == rounds:
+        share = F.col("share")
+        passed = shares.join(scores, shares["source"] == scores["host"]).groupBy(F.col("target").alias("host")).agg(F.sum(share * F.col("trust")).alias("trust_in"), F.sum(share * F.col("rank")).alias("rank_in"))
+        blame = F.col("bad") + (1 - F.col("bad")) * F.col("distrust")
+        blamed = shares.join(scores, shares["target"] == scores["host"]).groupBy(F.col("source").alias("host")).agg(F.sum(share * blame).alias("blame"))
+        damped = lambda found: DAMPING * F.coalesce(found, F.lit(0.0))
+        new = ((1 - DAMPING) * F.col("good") + damped("trust_in")).alias("trust"), (1 - DAMPING + damped("rank_in")).alias("rank"), damped("blame").alias("distrust")
+        scores = hosts.join(passed, "host", "left").join(blamed, "host", "left").select("host", "bad", *new)
+        if n % 2 == 0 or n == rounds:
             scores = scores.checkpoint()
-    return scores
+    return scores.drop("bad")
 
 
 def _host_and_path(url: Column) -> tuple[Column, Column]:

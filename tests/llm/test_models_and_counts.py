@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from candlewick.llm import token_counts, toxicity, url_filter
@@ -102,6 +103,36 @@ def test_hosts_without_pages_pass_distrust_on(spark):
     assert found == {1: "block", 2: "block", 3: "block", 4: "allow"}
 
 
+def test_a_host_is_judged_by_all_its_pages(spark):
+    """The pages are made up: one host has a single odd link, another has hardly any other links, a third has a blocked section."""
+    pages = [(i, f"https://paper.io/{i}", "see cdn.spam.net" if i == 7 else "see friend.io") for i in range(100)]
+    pages += [(100 + i, f"https://farm.io/{i}", f"see shop{i}.spam.net") for i in range(20)]
+    pages += [(200 + i, f"https://www.example.com/{'de' if i < 2 else 'en'}/{i}", None) for i in range(4)] + [(300, "https://bare.io/", None)]
+    rows = [(*page, "a", "b", "c") for page in pages]
+    found = url_filter.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string, host string, verdict string, _salt string"))
+    assert found.columns == ["page_id", "host", "path", "rule", "verdict"]
+    blocked = {r.page_id for r in found.where("verdict = 'block'").collect()}
+    assert blocked == {*range(100, 120), 200, 201}
+
+
+def test_host_scores_equal_plain_pagerank(spark):
+    draw = np.random.default_rng(6)
+    n = 30
+    share = draw.random((n, n)) * (draw.random((n, n)) < 0.15)
+    np.fill_diagonal(share, 0)
+    share /= np.maximum(share.sum(1, keepdims=True), 1)
+    good, bad = (draw.random((2, n)) * (draw.random((2, n)) < 0.2)).tolist()
+    hosts = spark.createDataFrame([(f"h{i}", good[i], bad[i]) for i in range(n)], "host string, good double, bad double")
+    shares = spark.createDataFrame([(f"h{a}", f"h{b}", float(share[a, b])) for a, b in zip(*share.nonzero(), strict=True)], "source string, target string, share double")
+    found = {r.host: tuple(r)[1:] for r in url_filter.host_scores(hosts, shares).collect()}
+    good, bad = np.array(good), np.array(bad)
+    trust, rank, distrust = good, np.ones(n), np.zeros(n)
+    for _ in range(url_filter.ROUNDS):
+        trust, rank = 0.15 * good + 0.85 * trust @ share, 0.15 + 0.85 * rank @ share
+        distrust = 0.85 * share @ (bad + (1 - bad) * distrust)
+    assert np.allclose([found[f"h{i}"] for i in range(n)], np.column_stack([trust, rank, distrust]))
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.range(200).selectExpr("id + 1 as a", "id as b").union(spark.sql("select 500L as a, 400L as b"))
     found = {r.node: r.component for r in components(links).collect()}
