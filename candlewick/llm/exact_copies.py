@@ -16,7 +16,7 @@ from candlewick.session import work_dir
 
 #: Distinct texts in a bucket before it splits.
 CAPACITY = 200_000
-#: The directory has at most 2 ** 14 cells; a bucket of that depth no longer splits and just grows.
+#: The directory can double up to 2 ** 14 cells, and further with the number of texts.
 DEEPEST = 14
 ENTRIES = "key long, text_sha256 string, keep_id long, group_size long, bucket int"
 
@@ -36,8 +36,9 @@ def find_copies(docs: DataFrame, index_dir: str | None = None, capacity: int = C
     prints = bodies.select("doc_id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("text_sha256"))
     prints.write.parquet(f"{folder}/keys")
     prints = spark.read.parquet(f"{folder}/keys")
-    directory = spark.createDataFrame(_directory(prints, capacity), "cell int, bucket int")
-    write_index(bodies, directory, f"{folder}/index")
+    deepest = _deepest(prints.count(), capacity)
+    directory = spark.createDataFrame(_directory(prints, capacity, deepest), "cell int, bucket int")
+    write_index(bodies, directory, f"{folder}/index", deepest)
     index = spark.read.schema(ENTRIES).parquet(f"{folder}/index").select("key", "text_sha256", "keep_id", "group_size")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return prints.join(index, ["key", "text_sha256"]).select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
@@ -49,31 +50,36 @@ def without_copies(docs: DataFrame) -> DataFrame:
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
 
 
-def write_index(bodies: DataFrame, directory: DataFrame, path: str) -> None:
+def write_index(bodies: DataFrame, directory: DataFrame, path: str, deepest: int = DEEPEST) -> None:
     """Chain equal texts and write each bucket's entries: key, text_sha256, keep_id, group_size.
 
     Grouping by key and body compares the bytes of all texts whose keys are equal.
     """
     chains = bodies.groupBy(F.xxhash64("body").alias("key"), "body").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = chains.select(_cell("key").alias("cell"), "key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
+    entries = chains.select(_cell("key", deepest).alias("cell"), "key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     owned = entries.join(directory, "cell").drop("cell").repartition("bucket").sortWithinPartitions("bucket", "key")
     owned.write.partitionBy("bucket").parquet(path)
 
 
-def _cell(key: str) -> Column:
-    return F.shiftrightunsigned(key, 64 - DEEPEST).cast("int")
+def _deepest(texts: int, capacity: int) -> int:
+    """Bits at which even distinct texts alone fill no bucket by half."""
+    return max(DEEPEST, (texts // capacity).bit_length() + 1)
 
 
-def _directory(prints: DataFrame, capacity: int) -> list[tuple[int, int]]:
-    """The bucket of each cell. Counts of at most 2 ** DEEPEST cells come to the driver."""
-    counts = [0] * (1 << DEEPEST)
-    for cell, n in prints.groupBy(_cell("key").alias("cell")).agg(F.approx_count_distinct("key")).toLocalIterator():
+def _cell(key: str, deepest: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - deepest).cast("int")
+
+
+def _directory(prints: DataFrame, capacity: int, deepest: int = DEEPEST) -> list[tuple[int, int]]:
+    """The bucket of each cell. Counts of 2 ** deepest cells, a few for each bucket, come to the driver."""
+    counts = [0] * (1 << deepest)
+    for cell, n in prints.groupBy(_cell("key", deepest).alias("cell")).agg(F.approx_count_distinct("key")).toLocalIterator():
         counts[cell] = n
     buckets, overfull = [], [(0, 0)]
     while overfull:
         first, depth = overfull.pop()
-        cells = 1 << (DEEPEST - depth)
-        if sum(counts[first : first + cells]) > capacity and depth < DEEPEST:
+        cells = 1 << (deepest - depth)
+        if sum(counts[first : first + cells]) > capacity and depth < deepest:
             overfull += [(first + cells // 2, depth + 1), (first, depth + 1)]
         else:
             buckets.append((first, cells))
