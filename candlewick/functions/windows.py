@@ -10,8 +10,8 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def series(key: str = "ticker", order: str = "date") -> WindowSpec:
-    """One ordered series per key."""
+def series(key: str = "ticker", order: str | list[str] = "date") -> WindowSpec:
+    """One series per key, ordered by one or more columns."""
     return Window.partitionBy(key).orderBy(order)
 
 

@@ -35,7 +35,7 @@ def with_sma(
     value: str = "close",
     prefix: str = "sma_",
     key: str = "ticker",
-    order: str = "date",
+    order: str | list[str] = "date",
 ) -> DataFrame:
     """Simple moving averages ``{prefix}{n}`` of ``value`` over the last n rows.
 
@@ -104,7 +104,7 @@ def with_volatility(
     value: str = "close",
     out: str = "volatility_20",
     key: str = "ticker",
-    order: str = "date",
+    order: str | list[str] = "date",
 ) -> DataFrame:
     """Sample standard deviation of the last n simple returns, not annualised.
 
@@ -123,7 +123,7 @@ def with_gain_loss(
     df: DataFrame,
     value: str = "close",
     key: str = "ticker",
-    order: str = "date",
+    order: str | list[str] = "date",
 ) -> DataFrame:
     """Split the first difference into non-negative ``gain`` and ``loss``; row 1 gives 0 and 0."""
     d = F.coalesce(F.col(value) - shift(value, series(key, order)), F.lit(0.0))
@@ -141,7 +141,7 @@ def with_rsi(
     value: str = "close",
     out: str = "rsi",
     key: str = "ticker",
-    order: str = "date",
+    order: str | list[str] = "date",
 ) -> DataFrame:
     """Relative strength index with simple n-row means of gains and losses.
 
@@ -171,15 +171,17 @@ def with_macd(
     key: str = "ticker",
     order: str = "date",
     keep_emas: bool = False,
+    length: int | None = None,
 ) -> DataFrame:
     """MACD line ``EMA(fast) - EMA(slow)`` and its signal line ``EMA(signal)`` of MACD.
 
-    Both EMAs start at the series' first row, so MACD and the signal line are 0 there.
+    Both EMAs start at the series' first row, so MACD and the signal line are 0 there. ``length`` is
+    that of blocks which ``with_blocks`` has numbered, if any.
     """
     e_fast, e_slow = f"ema_{fast}", f"ema_{slow}"
-    out = with_ema(df, [(e_fast, value, fast), (e_slow, value, slow)], key, order)
+    out = with_ema(df, [(e_fast, value, fast), (e_slow, value, slow)], key, order, length)
     out = out.withColumn("macd", F.col(e_fast) - F.col(e_slow))
-    out = with_ema(out, [("signal_line", "macd", signal)], key, order)
+    out = with_ema(out, [("signal_line", "macd", signal)], key, order, length)
     return out if keep_emas else out.drop(e_fast, e_slow)
 
 
@@ -189,7 +191,7 @@ def with_bollinger(
     k: float = 2.0,
     value: str = "close",
     key: str = "ticker",
-    order: str = "date",
+    order: str | list[str] = "date",
 ) -> DataFrame:
     """Bands at the n-row mean plus and minus k sample standard deviations."""
     w = series(key, order)
@@ -203,7 +205,7 @@ def with_bollinger(
 
 
 def with_volume_ma(
-    df: DataFrame, n: int = 20, key: str = "ticker", order: str = "date"
+    df: DataFrame, n: int = 20, key: str = "ticker", order: str | list[str] = "date"
 ) -> DataFrame:
     """Mean traded volume over the last n rows, as a double."""
     return df.withColumn(
@@ -234,7 +236,7 @@ def with_crosses(
     fast: str = "sma_50",
     slow: str = "sma_200",
     key: str = "ticker",
-    order: str = "date",
+    order: str | list[str] = "date",
 ) -> DataFrame:
     """Golden and death crosses of ``fast`` over ``slow`` against the previous row."""
     w = series(key, order)

@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as I
+from candlewick.operators.smoothing import BLOCK, block_length, with_blocks
 from candlewick.schema import BAR_COLUMNS, FEATURE_COLUMNS
 
+#: Rows of MACD's fast and slow averages and of its signal line.
+MACD_SPANS = (12, 26, 9)
+
 
 def in_range(bars: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Bars dated from ``start`` through ``end``, both inclusive and optional."""
@@ -35,13 +39,17 @@ def stock_features(
     applied before the windows, so a later date cut (``new_rows``) must come after this call.
     """
     df = in_range(bars, start, end).select(*BAR_COLUMNS)
-    # First the averages whose blocks must be sorted, while rows are narrow.
-    df = I.with_macd(df, key=key)
-    df = I.with_sma(df, key=key)
-    df = I.with_volatility(df, key=key)
-    df = I.with_rsi(df, key=key)
-    df = I.with_bollinger(df, key=key)
-    df = I.with_volume_ma(df, key=key)
+    # A task's sorts hold its rows in memory, so there are two, both while rows are narrow: by date to number
+    # the blocks of the exponential averages, then by block and date, which is the same order, for all the rest.
+    length = block_length(MACD_SPANS)
+    df = with_blocks(df, length, key)
+    df = I.with_macd(df, *MACD_SPANS, key=key, length=length)
+    order = [BLOCK, "date"]
+    df = I.with_sma(df, key=key, order=order)
+    df = I.with_volatility(df, key=key, order=order)
+    df = I.with_rsi(df, key=key, order=order)
+    df = I.with_bollinger(df, key=key, order=order)
+    df = I.with_volume_ma(df, key=key, order=order)
     df = I.with_buy_sell(df)
-    df = I.with_crosses(df, key=key)
+    df = I.with_crosses(df, key=key, order=order)
     return df.select(*FEATURE_COLUMNS)

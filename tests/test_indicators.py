@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as I
-from candlewick.operators.smoothing import with_ema
+from candlewick.operators.smoothing import with_blocks, with_ema
 from candlewick.plans.features import stock_features
 from tests.helpers import bars_from_closes, column
 
@@ -127,3 +128,17 @@ def test_laws_on_real_bars(spark, medium):
         | F.col("buy_flag").isNull() | F.col("golden_cross").isNull()
     )
     assert bad.count() == 0
+
+
+def test_the_transform_sorts_twice_while_rows_are_narrow(spark):
+    plan = stock_features(bars_from_closes(spark, range(1, 30)))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan.partition("== Initial Plan ==")[0])) == 2
+
+
+def test_numbered_blocks_give_the_same_averages(spark):
+    bars = bars_from_closes(spark, [50 + 20 * math.sin(i / 9) for i in range(1300)])
+    alone = column(I.with_macd(bars), "signal_line")
+    shared = column(I.with_macd(with_blocks(bars, 520), length=520), "signal_line")
+    assert shared == pytest.approx(alone, rel=1e-9, abs=1e-12)
+    with pytest.raises(ValueError, match="don't suit"):
+        I.with_macd(with_blocks(bars, 100), length=100)
