@@ -3,6 +3,7 @@
 import datetime as dt
 
 from candlewick.session import work_dir
+from candlewick.sources.downloads import land_downloads
 from candlewick.sources.downloads import read_downloads
 from candlewick.sources.watchlists import resolve_watchlist
 
@@ -45,3 +46,14 @@ def test_downloads_are_read_with_declared_schema(spark):
     assert rows[0]["date"] == dt.date(2024, 12, 31) and rows[0]["landed"] == dt.date(2025, 1, 2)
     assert (rows[0]["open"], rows[0]["high"], rows[0]["volume"]) == (1.5, None, 1200)
     assert (rows[1]["open"], rows[1]["low"], rows[1]["close"], rows[1]["volume"]) == (None, None, None, None)
+
+
+def test_a_landing_days_downloads_are_gathered_in_one_file(spark, tmp_path):
+    for i in range(32):
+        folder = tmp_path / "files" / f"ticker=T{i}" / f"landed=2025-07-0{1 + i % 2}"
+        folder.mkdir(parents=True)
+        (folder / "a.csv").write_text("Date,Open,High,Low,Close,Adj Close,Volume\n2025-07-01 00:00:00,1,2,1,2,2,n/a\n")
+    bars = land_downloads(spark, str(tmp_path / "files"), str(tmp_path / "bars"))
+    assert bars.count() == 32
+    assert bars.where("close = 2 and volume is null").count() == 32
+    assert len(list((tmp_path / "bars").glob("landed=*/*.parquet"))) == 2
