@@ -7,16 +7,24 @@ transform needs no further shuffle, and indicators that nobody selects are prune
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from candlewick.operators import indicators as I
+from candlewick.operators.series import averages, latest_features
 from candlewick.operators.smoothing import BLOCK, block_length, with_blocks
-from candlewick.schema import BAR_COLUMNS, FEATURE_COLUMNS
+from candlewick.schema import BAR_COLUMNS, FEATURE_COLUMNS, FEATURES
 
 #: Rows of MACD's fast and slow averages and of its signal line.
 MACD_SPANS = (12, 26, 9)
 
+_ARROW = to_arrow_schema(FEATURES)
+
 
 def in_range(bars: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Bars dated from ``start`` through ``end``, both inclusive and optional."""
@@ -32,13 +40,17 @@ def stock_features(
     start: str | None = None,
     end: str | None = None,
     key: str = "ticker",
+    after: dt.date | None = None,
 ) -> DataFrame:
     """Features of clean bars, optionally limited to dates ``start`` through ``end``.
 
     Windows and both EMAs start at each ticker's first bar in the range. The range filter is
     applied before the windows, so a later date cut (``new_rows``) must come after this call.
+    With ``after`` only rows dated later are worked out and returned; they have the same values.
     """
     df = in_range(bars, start, end).select(*BAR_COLUMNS)
+    if after is not None:
+        return df.groupBy(key).applyInArrow(_rows_after(after), FEATURES)
     # A task's sorts hold its rows in memory, so there are two, both while rows are narrow: by date to number
     # the blocks of the exponential averages, then by block and date, which is the same order, for all the rest.
     length = block_length(MACD_SPANS)
@@ -53,3 +65,22 @@ def stock_features(
     df = I.with_buy_sell(df)
     df = I.with_crosses(df, key=key, order=order)
     return df.select(*FEATURE_COLUMNS)
+
+
+def _rows_after(day: dt.date):
+    """The feature rows of one ticker's bars that are dated after ``day``."""
+
+    def rows(bars: pa.Table) -> pa.Table:
+        dates = bars["date"].cast(pa.int32()).to_numpy()
+        order = np.argsort(dates, kind="stable")
+        new = int((dates > (day - dt.date(1970, 1, 1)).days).sum())
+        if not new:
+            return _ARROW.empty_table()
+        closes, volumes = (bars[c].to_numpy()[order] for c in ("close", "volume"))
+        macd, signal, _ = averages(closes)
+        found = latest_features(closes, volumes, new) | {"macd": macd[-new:], "signal_line": signal[-new:]}
+        bars = bars.take(order[-new:])
+        columns = [pa.array(found[f.name], f.type, from_pandas=True) if f.name in found else bars[f.name] for f in _ARROW]
+        return pa.table(columns, schema=_ARROW)
+
+    return rows

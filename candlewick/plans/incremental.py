@@ -220,7 +220,7 @@ def _run_on_bars(
     if new_rows(window, mark).isEmpty():
         log.info("run %s: no new rows after %s", as_of, mark)
         return _empty_result(spark, as_of, mark, first_run)
-    batch = new_rows(stock_features(window), mark)
+    batch = stock_features(window, after=mark)
     low = None if first_run else mark + dt.timedelta(days=1)
     path, appended = stage_validate_load(spark, batch, table, stage_root, as_of, replace=first_run, low=low)
     return _result(as_of, mark, first_run, path, appended)

@@ -185,3 +185,12 @@ def test_features_of_a_very_large_close(spark):
     rows = stock_features(clean_bars(src.unionByName(huge))).where("ticker = 'HUGE'").orderBy("date").collect()
     assert rows[18].sma_20 is None and rows[29].sma_20 == pytest.approx(1e21)
     assert rows[29].rsi is None and not rows[29].buy_flag
+
+
+def test_only_new_rows_are_worked_out_and_equal_those_of_all(spark):
+    bars = clean_bars(landed(spark, 230).unionByName(landed(spark, 215, tickers=("NEW",)).where("bar_ts >= '2024-07-25'")))
+    day = dt.date(2024, 7, 28)
+    want = R.new_rows(stock_features(bars), day).orderBy("ticker", "date").toPandas()
+    only = stock_features(bars, after=day)
+    assert "Window" not in only._jdf.queryExecution().executedPlan().toString()
+    pd.testing.assert_frame_equal(only.orderBy("ticker", "date").toPandas(), want, check_exact=False, rtol=1e-9, atol=1e-9)
