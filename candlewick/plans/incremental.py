@@ -280,12 +280,13 @@ def catch_up(
     Each run starts from the mark the previous one left. A run whose batch fails a check stores nothing,
     and the next day's run follows from the same mark; any other error ends the sequence. The clean bars
     that the runs can need are computed once and kept, since the landed data does not change during the
-    sequence. Returns all appended rows; ``run_log`` also keeps what each run did.
+    sequence; they are kept by ticker and date, so that no run has to shuffle or sort them. Returns all appended rows; ``run_log`` also keeps what each run did.
     """
     day, end = _date(first_day), _date(last_day)
     mark = table.mark()
     start = window_start(mark, day, lookback_days, initial_years)
-    bars = clean_bars(landed).where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))).persist()
+    bars = clean_bars(landed).where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end)))
+    bars = bars.repartition("ticker").sortWithinPartitions("ticker", "date").persist()
     appended = spark.createDataFrame([], FEATURES)
     while day <= end:
         found, failed, stage, loaded = mark, None, None, None

@@ -194,3 +194,20 @@ def test_only_new_rows_are_worked_out_and_equal_those_of_all(spark):
     only = stock_features(bars, after=day)
     assert "Window" not in only._jdf.queryExecution().executedPlan().toString()
     pd.testing.assert_frame_equal(only.orderBy("ticker", "date").toPandas(), want, check_exact=False, rtol=1e-9, atol=1e-9)
+
+
+def test_runs_of_a_sequence_neither_shuffle_nor_sort_the_bars(spark, monkeypatch):
+    plans = []
+
+    def seen(bars, **options):
+        features = stock_features(bars, **options)
+        features.count()
+        plans.append(features._jdf.queryExecution().executedPlan().toString().partition("InMemoryRelation")[0])
+        return features
+
+    monkeypatch.setattr(R, "stock_features", seen)
+    table = FeatureTable(spark, f"{work_dir(spark, 't-sequence')}/features")
+    src = landed(spark, 400)
+    table.replace(stock_features(clean_bars(src)).where("date <= '2025-01-28'"))
+    R.catch_up(spark, src, table, f"{table.root}/stage", "2025-01-29", "2025-01-29")
+    assert len(plans) == 1 and "Exchange" not in plans[0] and "Sort" not in plans[0]
