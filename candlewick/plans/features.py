@@ -19,10 +19,14 @@ from candlewick.operators import indicators as I
 from candlewick.operators.series import averages, latest_features
 from candlewick.operators.smoothing import BLOCK, block_length, with_blocks
 from candlewick.schema import BAR_COLUMNS, FEATURE_COLUMNS, FEATURES
+from candlewick.sources.tables import input_bytes
 
 #: Rows of MACD's fast and slow averages and of its signal line.
 MACD_SPANS = (12, 26, 9)
 
+#: Bytes of landed files whose bars one task takes: some 400,000 bars, with which it needs about 300 MB.
+TASK_BYTES = 8 << 20
+
 _ARROW = to_arrow_schema(FEATURES)
 
 
@@ -35,22 +39,32 @@ def in_range(bars: DataFrame, start: str | None = None, end: str | None = None)
     return bars
 
 
+def _dealt(bars: DataFrame, key: str, task_bytes: int) -> DataFrame:
+    """Deal bars out by key to more tasks than Spark would, if each of those had too many to sort in memory."""
+    tasks = input_bytes(bars) // task_bytes
+    return bars.repartition(tasks, key) if tasks > int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")) else bars
+
+
 def stock_features(
     bars: DataFrame,
     start: str | None = None,
     end: str | None = None,
     key: str = "ticker",
     after: dt.date | None = None,
+    task_bytes: int = TASK_BYTES,
 ) -> DataFrame:
     """Features of clean bars, optionally limited to dates ``start`` through ``end``.
 
     Windows and both EMAs start at each ticker's first bar in the range. The range filter is
     applied before the windows, so a later date cut (``new_rows``) must come after this call.
     With ``after`` only rows dated later are worked out and returned; they have the same values.
+    The more the bars' files hold, the more tasks share them: one for each ``task_bytes``, or Spark's own
+    number if that is larger.
     """
     df = in_range(bars, start, end).select(*BAR_COLUMNS)
     if after is not None:
         return df.groupBy(key).applyInArrow(_rows_after(after), FEATURES)
+    df = _dealt(df, key, task_bytes)
     # A task's sorts hold its rows in memory, so there are two, both while rows are narrow: by date to number
     # the blocks of the exponential averages, then by block and date, which is the same order, for all the rest.
     length = block_length(MACD_SPANS)

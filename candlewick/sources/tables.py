@@ -20,3 +20,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in _DECLARED:
         reader = reader.schema(_DECLARED[name])
     return reader.parquet(table_path(root, name))
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Bytes of the files that a DataFrame reads; 0 if it reads none."""
+    jvm, conf = df.sparkSession._jvm, df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)) for f in df.inputFiles()]
+    return sum(p.getFileSystem(conf).getFileStatus(p).getLen() for p in paths)

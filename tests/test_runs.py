@@ -15,6 +15,7 @@ from candlewick.sources.bars import clean_bars, daily_bars_from_trades
 from candlewick.sources.feature_table import FeatureTable
 from candlewick.sources.run_log import RunLog
 from candlewick.sources.stage import read_stage, write_stage
+from candlewick.sources.tables import input_bytes
 from candlewick.streaming import sinks
 from candlewick.streaming.features import feature_stream
 
@@ -211,3 +212,12 @@ def test_runs_of_a_sequence_neither_shuffle_nor_sort_the_bars(spark, monkeypatch
     table.replace(stock_features(clean_bars(src)).where("date <= '2025-01-28'"))
     R.catch_up(spark, src, table, f"{table.root}/stage", "2025-01-29", "2025-01-29")
     assert len(plans) == 1 and "Exchange" not in plans[0] and "Sort" not in plans[0]
+
+
+def test_more_files_are_shared_by_more_tasks(spark):
+    path = f"{work_dir(spark, 't-tasks')}/bars"
+    clean_bars(landed(spark, 60)).write.parquet(path)
+    bars = spark.read.parquet(path)
+    size = input_bytes(bars)
+    assert stock_features(bars, task_bytes=size // 20).rdd.getNumPartitions() >= 20
+    assert "REPARTITION" not in stock_features(bars)._jdf.queryExecution().executedPlan().toString()
