@@ -11,7 +11,7 @@ micro-batches a load is spread, and the newest landing waits for the next one.
 
 Besides the held rows, one for each date of a landing time however often it was repeated, the state
 per ticker is small and bounded: the last accepted date, the last 200 closes and volumes (enough for
-the longest frame and the previous row's means), the three EMA values and the row count.
+the longest frame and the previous row's means) and the three EMA values.
 """
 
 from __future__ import annotations
@@ -26,28 +26,27 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlewick.functions.numeric import finite
+from candlewick.operators.series import HISTORY, averages, latest_features
 from candlewick.schema import FEATURE_COLUMNS, FEATURES
 from candlewick.sources.bars import with_bar_date
 
-HISTORY = 200
-TIE_PLACES = 9
 #: A day before all dates.
 NEVER = -(1 << 40)
 
 #: A row in the group's state: landing time in microseconds, date in days, and its values.
-HELD = {"landed": "int64", "day": "int64", "open": "float64", "high": "float64", "low": "float64", "close": "float64", "volume": "int64"}
+HELD = np.dtype([("landed", "i8"), ("day", "i8"), ("open", "f8"), ("high", "f8"), ("low", "f8"), ("close", "f8"), ("volume", "i8")])
 
+#: Closes, volumes and held rows are kept as bytes: as arrays, each of their numbers would be converted on its own.
 STATE = T.StructType(
     [
         T.StructField("last_day", T.LongType()),
-        T.StructField("closes", T.ArrayType(T.DoubleType())),
-        T.StructField("volumes", T.ArrayType(T.LongType())),
-        T.StructField("e12", T.DoubleType()),
-        T.StructField("e26", T.DoubleType()),
-        T.StructField("sig", T.DoubleType()),
-        T.StructField("n", T.LongType()),
+        T.StructField("closes", T.BinaryType()),
+        T.StructField("volumes", T.BinaryType()),
+        T.StructField("fast", T.DoubleType()),
+        T.StructField("slow", T.DoubleType()),
+        T.StructField("signal", T.DoubleType()),
+        T.StructField("held", T.BinaryType()),
     ]
-    + [T.StructField(f"held_{c}", T.ArrayType(T.LongType() if t == "int64" else T.DoubleType())) for c, t in HELD.items()]
 )
 
 OUTPUT = T.StructType(
@@ -80,77 +79,18 @@ def clean_rows(landed: DataFrame) -> DataFrame:
     )
 
 
-def _accept(rows: pd.DataFrame, last_day: int) -> pd.DataFrame:
-    """Rows later than every date that landed earlier, in date order."""
-    before = rows.groupby("landed")["day"].max().cummax().shift(fill_value=last_day).clip(lower=last_day)
-    return rows[rows["day"] > rows["landed"].map(before)].sort_values("day", ignore_index=True)
-
-
-def _once(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row per landing time and date: of differing ones the largest by value."""
-    return rows.sort_values(list(HELD)).drop_duplicates(["landed", "day"], keep="last")
-
-
-def _ema(values: np.ndarray, last: float | None, span: int) -> np.ndarray:
-    """The moving average of new values, carried on from its last value if there is one."""
-    series = values if last is None else np.concatenate([[last], values])
-    return pd.Series(series).ewm(span=span, adjust=False).mean().to_numpy()[len(series) - len(values):]
-
-
-def _round_sign(x: np.ndarray) -> np.ndarray:
-    return np.sign(np.round(x, TIE_PLACES))
-
-
-def _features(new: pd.DataFrame, closes, volumes, e12, e26, sig):
-    """Indicator values for the new rows given the ticker's tail and EMA state."""
-    h = len(closes)
-    c = np.concatenate([np.asarray(closes, dtype=float), new["close"].to_numpy(dtype=float)])
-    v = np.concatenate([np.asarray(volumes, dtype=float), new["volume"].to_numpy(dtype=float)])
-    sc, sv = pd.Series(c), pd.Series(v)
-    sma20 = sc.rolling(20).mean()
-    sma50 = sc.rolling(50).mean()
-    sma200 = sc.rolling(200).mean()
-    sd20 = sc.rolling(20).std(ddof=1)
-    ret = sc / sc.shift(1) - 1.0
-    vol = ret.rolling(20).std(ddof=1)
-    d = sc.diff().fillna(0.0)
-    g = d.where(d > 0, 0.0).rolling(14).mean()
-    l_ = (-d).where(d < 0, 0.0).rolling(14).mean()
-    with np.errstate(divide="ignore", invalid="ignore"):
-        rsi = np.where(l_ > 0, 100.0 - 100.0 / (1.0 + g / l_), np.where(g > 0, 100.0, np.nan))
-    rsi = np.where(g.isna() | l_.isna(), np.nan, rsi)
-    volma = sv.rolling(20).mean()
-
-    k = len(new)
-    fast, slow = _ema(c[h:], e12, 12), _ema(c[h:], e26, 26)
-    macd = fast - slow
-    signal = _ema(macd, sig, 9)
-
-    tail = slice(h, h + k)
-    s20, s50, s200 = sma20.to_numpy()[tail], sma50.to_numpy()[tail], sma200.to_numpy()[tail]
-    p50, p200 = sma50.shift(1).to_numpy()[tail], sma200.shift(1).to_numpy()[tail]
-    r = rsi[tail]
-    fast_slow = _round_sign(s20 - s50)
-    with np.errstate(invalid="ignore"):
-        buy = (fast_slow > 0) & (_round_sign(r - 30.0) < 0)
-        sell = (fast_slow < 0) & (_round_sign(r - 70.0) > 0)
-        now = _round_sign(s50 - s200)
-        before = _round_sign(p50 - p200)
-        golden = (now > 0) & (before <= 0)
-        death = (now < 0) & (before >= 0)
-    out = new.copy()
-    out["sma_20"], out["sma_50"], out["sma_200"] = s20, s50, s200
-    out["volatility_20"] = vol.to_numpy()[tail]
-    out["rsi"] = r
-    out["macd"], out["signal_line"] = macd, signal
-    out["bollinger_upper"] = s20 + 2.0 * sd20.to_numpy()[tail]
-    out["bollinger_lower"] = s20 - 2.0 * sd20.to_numpy()[tail]
-    out["vol_ma_20"] = volma.to_numpy()[tail]
-    out["buy_flag"] = np.nan_to_num(buy, nan=0).astype(bool)
-    out["sell_flag"] = np.nan_to_num(sell, nan=0).astype(bool)
-    out["golden_cross"] = np.nan_to_num(golden, nan=0).astype(bool)
-    out["death_cross"] = np.nan_to_num(death, nan=0).astype(bool)
-    return out, c[-HISTORY:], v[-HISTORY:], fast[-1], slow[-1], signal[-1]
+def _once(rows: np.ndarray) -> np.ndarray:
+    """One row per landing time and date, in that order: of differing ones the largest by value."""
+    rows = rows[np.lexsort([rows[c] for c in reversed(HELD.names)])]
+    last = np.ones(len(rows), bool)
+    last[:-1] = (np.diff(rows["landed"]) != 0) | (np.diff(rows["day"]) != 0)
+    return rows[last]
+
+
+def _accept(rows: np.ndarray, last_day: int) -> np.ndarray:
+    """Rows later than every date that landed earlier, from ``_once``; they come in date order."""
+    latest = np.concatenate([[last_day], np.maximum.accumulate(np.maximum(rows["day"], last_day))])
+    return rows[rows["day"] > latest[np.searchsorted(rows["landed"], rows["landed"])]]
 
 
 def advance(
@@ -158,19 +98,24 @@ def advance(
 ) -> Iterator[pd.DataFrame]:
     """Hold this batch's rows for one ticker; accept those of complete landing times, compute their
     features and update the state."""
-    last_day, closes, volumes, e12, e26, sig, n, *held = state.get if state.exists else [NEVER, [], [], None, None, None, 0, *[[]] * len(HELD)]
-    rows = pd.DataFrame(dict(zip(HELD, held))).astype(HELD)
+    last_day, closes, volumes, *last, held = state.get if state.exists else (NEVER, b"", b"", None, None, None, b"")
+    rows = np.frombuffer(held, HELD)
     for batch in batches:
-        rows = _once(pd.concat([rows, batch[list(HELD)].astype(HELD)]))
+        part = np.empty(len(batch), HELD)
+        for c in HELD.names:
+            part[c] = batch[c].to_numpy()
+        rows = _once(np.concatenate([rows, part]))
     watermark = state.getCurrentWatermarkMs()
     complete = rows["landed"] <= watermark * 1000
     new, held = _accept(rows[complete], last_day), rows[~complete]
     if len(new):
-        out, closes, volumes, e12, e26, sig = _features(new, closes, volumes, e12, e26, sig)
-        last_day, n = int(new["day"].max()), n + len(new)
-        yield out.assign(ticker=key[0])[OUTPUT.names]
-    averages = [None if x is None else float(x) for x in (e12, e26, sig)]
-    state.update((last_day, [float(x) for x in closes], [int(x) for x in volumes], *averages, n, *(held[c].tolist() for c in HELD)))
+        c = np.concatenate([np.frombuffer(closes, "f8"), new["close"]])
+        v = np.concatenate([np.frombuffer(volumes, "i8"), new["volume"]])
+        macd, signal, last = averages(new["close"], None if last[0] is None else tuple(last))
+        found = {name: new[name] for name in HELD.names} | latest_features(c, v, len(new)) | {"macd": macd, "signal_line": signal}
+        last_day, closes, volumes = int(new["day"][-1]), c[-HISTORY:].tobytes(), v[-HISTORY:].tobytes()
+        yield pd.DataFrame({"ticker": key[0], **found}, columns=OUTPUT.names)
+    state.update((last_day, closes, volumes, *last, held.tobytes()))
     if len(held):
         state.setTimeoutTimestamp(max(int(held["landed"].min()) // 1000, watermark) + 1)
 
@@ -184,7 +129,8 @@ def feature_stream(landed: DataFrame, delay: str = "1 hour") -> DataFrame:
     rows = clean_rows(landed).where("date IS NOT NULL AND ingested_at IS NOT NULL")
     features = (
         rows.withWatermark("ingested_at", delay)
-        .select("*", F.unix_micros("ingested_at").alias("landed"), F.unix_date("date").cast("long").alias("day"))
+        .withColumns({"landed": F.unix_micros("ingested_at"), "day": F.unix_date("date").cast("long")})
+        .drop("date")
         .groupBy("ticker")
         .applyInPandasWithState(advance, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )

@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators.quality import QualityGateError
+from candlewick.operators.series import latest_features
 from candlewick.plans import incremental as R
 from candlewick.plans.features import stock_features
 from candlewick.schema import LANDED_BARS
@@ -214,6 +216,12 @@ def test_runs_of_a_sequence_neither_shuffle_nor_sort_the_bars(spark, monkeypatch
     assert len(plans) == 1 and "Exchange" not in plans[0] and "Sort" not in plans[0]
 
 
+def test_flat_prices_have_no_deviation_and_no_strength():
+    found = latest_features(np.full(230, 0.1), np.full(230, 7), 3)
+    assert (found["volatility_20"] == 0).all() and np.isnan(found["rsi"]).all()
+    assert (found["bollinger_upper"] == found["bollinger_lower"]).all() and not found["golden_cross"].any()
+
+
 def test_more_files_are_shared_by_more_tasks(spark):
     path = f"{work_dir(spark, 't-tasks')}/bars"
     clean_bars(landed(spark, 60)).write.parquet(path)
