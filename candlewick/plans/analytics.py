@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.dates import utc_date
-from candlewick.functions.windows import series, shift, trailing
+from candlewick.functions.windows import series, shift, trailing, with_long_moments
 from candlewick.plans.features_sql import CLEAN_BARS_CTE
 from candlewick.plans.indicators import load_clean_bars, load_features
 from candlewick.sources.tables import read_table
@@ -32,19 +32,8 @@ def with_returns(bars: DataFrame) -> DataFrame:
 
 def sharpe_of(bars: DataFrame, n: int = TRADING_DAYS) -> DataFrame:
     """Annualised rolling Sharpe ratio of daily returns over n rows, zero risk-free rate."""
-    w = trailing(series(), n)
-    r = F.col("daily_return")
-    df = with_returns(bars).select(
-        "ticker",
-        "date",
-        F.count(r).over(w).alias("__k"),
-        F.avg(r).over(w).alias("__m"),
-        F.stddev_samp(r).over(w).alias("__s"),
-    )
-    value = F.when(
-        (F.col("__k") == n) & (F.col("__s") != 0),
-        F.col("__m") / F.col("__s") * F.lit(math.sqrt(n)),
-    )
+    df = with_long_moments(with_returns(bars).select("ticker", "date", "daily_return"), {"__v": ("daily_return", "daily_return")}, n, series())
+    value = F.when(F.col("__v") > 0, F.col("mean_daily_return") / F.sqrt("__v") * F.lit(math.sqrt(n)))
     return df.select("ticker", "date", value.alias(f"sharpe_{n}"))
 
 
@@ -80,16 +69,9 @@ def beta_of(bars: DataFrame, n: int = TRADING_DAYS) -> DataFrame:
         .agg(F.avg("daily_return").alias("market_return"))
     )
     joined = rets.join(market, "date", "left")
-    w = trailing(series(), n)
-    r, m = F.col("daily_return"), F.col("market_return")
-    df = joined.select(
-        "ticker",
-        "date",
-        F.count(r).over(w).alias("__k"),
-        F.covar_samp(r, m).over(w).alias("__c"),
-        F.var_samp(m).over(w).alias("__v"),
-    )
-    beta = F.when((F.col("__k") == n) & (F.col("__v") != 0), F.col("__c") / F.col("__v"))
+    pairs = {"__c": ("daily_return", "market_return"), "__v": ("market_return", "market_return")}
+    df = with_long_moments(joined.select("ticker", "date", "daily_return", "market_return"), pairs, n, series())
+    beta = F.when(F.col("__v") > 0, F.col("__c") / F.col("__v"))
     return df.select("ticker", "date", beta.alias(f"beta_{n}"))
 
 

@@ -37,9 +37,13 @@ def add_columns(table: FeatureTable, values: DataFrame) -> DataFrame:
 
 def extend_with_risk(landed: DataFrame, table: FeatureTable) -> DataFrame:
     """Add the average true range, the Sharpe ratio and the beta to the market to all stored rows."""
-    bars = clean_bars(landed)
-    ranges = true_range_of(bars).drop("true_range")
-    return add_columns(table, ranges.join(sharpe_of(bars), KEY).join(beta_of(bars), KEY))
+    # Every indicator reads the clean bars, so they are kept in the order that all of them need.
+    bars = clean_bars(landed).repartition("ticker").sortWithinPartitions(*KEY).persist()
+    try:
+        ranges = true_range_of(bars).drop("true_range")
+        return add_columns(table, ranges.join(sharpe_of(bars), KEY).join(beta_of(bars), KEY))
+    finally:
+        bars.unpersist()
 
 
 def _differ(column: str) -> Column:

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from candlewick.functions.windows import series, with_long_moments
 from candlewick.plans import analytics as A
 from candlewick.plans import incremental as R
 from candlewick.plans.features import stock_features
@@ -101,3 +102,18 @@ def test_upsert_replaces_only_restated_tickers(spark):
     assert now.where("ticker = 'AA'").exceptAll(want_aa).count() == 0
     assert now.where("ticker = 'BB'").exceptAll(original.where("ticker = 'BB'")).count() == 0
     assert now.count() == original.count()
+
+
+def test_long_frames_are_put_together_from_short_ones(spark):
+    """Every row's frame would otherwise be gone through anew."""
+    x = np.random.default_rng(5).normal(size=(80, 2))
+    rows = [("A", i, float(a), float(b)) for i, (a, b) in enumerate(x)] + [("B", i, 0.1, 0.3) for i in range(30)]
+    df = spark.createDataFrame(rows, "ticker string, date int, x double, y double")
+    found = with_long_moments(df, {"xy": ("x", "y"), "xx": ("x", "x")}, 24, series())
+    assert "-23, currentrow" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = found.orderBy("ticker", "date").toPandas()
+    a = got[got.ticker == "A"]
+    assert a.xy.isna().sum() == 23
+    np.testing.assert_allclose(a.xy[23:], a.x.rolling(24).cov(a.y)[23:], rtol=1e-9, atol=1e-12)
+    np.testing.assert_allclose(a.mean_x[23:], a.x.rolling(24).mean()[23:], rtol=1e-9, atol=1e-12)
+    assert (got[got.ticker == "B"].xx.dropna() == 0).all()
