@@ -18,6 +18,7 @@ from candlewick.functions.dates import utc_date
 from candlewick.functions.windows import series, shift, trailing, with_long_moments
 from candlewick.plans.features_sql import CLEAN_BARS_CTE
 from candlewick.plans.indicators import load_clean_bars, load_features
+from candlewick.session import checkpoint_root
 from candlewick.sources.tables import read_table
 
 TRADING_DAYS = 252
@@ -198,7 +199,10 @@ def direction_model(
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = direction_training_rows(features).dropna(subset=MODEL_INPUTS)
+    # Scaling, training and scoring each read the rows, so they are worked out once.
+    rows = direction_training_rows(features).dropna(subset=MODEL_INPUTS).select("ticker", "date", "label", *MODEL_INPUTS)
+    checkpoint_root(features.sparkSession)
+    rows = rows.checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol="__raw")
     train = assembler.transform(
         rows.where((F.col("date") <= F.to_date(F.lit(train_end))) & F.col("label").isNotNull())

@@ -76,6 +76,8 @@ def test_direction_classifier_learns_a_made_up_pattern(spark):
     known = scored.where("actual_up IS NOT NULL")
     accuracy = known.where(F.col("predicted_up") == F.col("actual_up")).count() / known.count()
     assert accuracy > 0.9
+    # Scaling, training and scoring share rows that were worked out once.
+    assert "Window" not in scored._jdf.queryExecution().executedPlan().toString()
 
 
 def test_upsert_replaces_only_restated_tickers(spark):
