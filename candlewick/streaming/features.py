@@ -12,6 +12,9 @@ micro-batches a load is spread, and the newest landing waits for the next one.
 Besides the held rows, one for each date of a landing time however often it was repeated, the state
 per ticker is small and bounded: the last accepted date, the last 200 closes and volumes (enough for
 the longest frame and the previous row's means) and the three EMA values.
+
+A call into Python costs far more than the few new rows of one ticker. So tickers share a fixed number of
+groups by hash, and one call works out the rows of all tickers in its group together.
 """
 
 from __future__ import annotations
@@ -26,27 +29,28 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from candlewick.functions.numeric import finite
-from candlewick.operators.series import HISTORY, averages, latest_features
+from candlewick.operators.series import HISTORY, averages, nearby_features
 from candlewick.schema import FEATURE_COLUMNS, FEATURES
 from candlewick.sources.bars import with_bar_date
 
-#: A day before all dates.
-NEVER = -(1 << 40)
+#: Groups that tickers are dealt to; it must stay the same for the life of a checkpoint.
+GROUPS = 1024
+
+#: A day before all dates, and a number of days that no two dates are apart.
+NEVER, AGES = -(1 << 33), 1 << 35
 
-#: A row in the group's state: landing time in microseconds, date in days, and its values.
-HELD = np.dtype([("landed", "i8"), ("day", "i8"), ("open", "f8"), ("high", "f8"), ("low", "f8"), ("close", "f8"), ("volume", "i8")])
+#: A ticker in its group's state: last accepted date in days, how many closes are kept, and its three averages.
+SERIES = np.dtype([("last_day", "i8"), ("kept", "i8"), ("fast", "f8"), ("slow", "f8"), ("signal", "f8")])
+
+#: A row in the group's state: its ticker's number, landing time in microseconds, date in days, and its values.
+HELD = np.dtype(
+    [("series", "i8"), ("landed", "i8"), ("day", "i8"), ("open", "f8"), ("high", "f8"), ("low", "f8"), ("close", "f8"), ("volume", "i8")]
+)
 
-#: Closes, volumes and held rows are kept as bytes: as arrays, each of their numbers would be converted on its own.
+#: Numbers are kept as bytes: as arrays, each would be converted on its own. Closes and volumes follow each other by ticker.
 STATE = T.StructType(
-    [
-        T.StructField("last_day", T.LongType()),
-        T.StructField("closes", T.BinaryType()),
-        T.StructField("volumes", T.BinaryType()),
-        T.StructField("fast", T.DoubleType()),
-        T.StructField("slow", T.DoubleType()),
-        T.StructField("signal", T.DoubleType()),
-        T.StructField("held", T.BinaryType()),
-    ]
+    [T.StructField("tickers", T.ArrayType(T.StringType()))]
+    + [T.StructField(name, T.BinaryType()) for name in ("series", "closes", "volumes", "held")]
 )
 
 OUTPUT = T.StructType(
@@ -79,43 +83,83 @@ def clean_rows(landed: DataFrame) -> DataFrame:
     )
 
 
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """For each row of sorted columns, the first row with the same values."""
+    new = np.zeros(len(columns[0]), bool)
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+
+
 def _once(rows: np.ndarray) -> np.ndarray:
-    """One row per landing time and date, in that order: of differing ones the largest by value."""
+    """One row per ticker, landing time and date, in that order: of differing ones the largest by value."""
     rows = rows[np.lexsort([rows[c] for c in reversed(HELD.names)])]
-    last = np.ones(len(rows), bool)
-    last[:-1] = (np.diff(rows["landed"]) != 0) | (np.diff(rows["day"]) != 0)
-    return rows[last]
+    first = _starts(rows["series"], rows["landed"], rows["day"])
+    return rows[np.append(first[1:] != first[:-1], True)] if len(rows) else rows
 
 
-def _accept(rows: np.ndarray, last_day: int) -> np.ndarray:
-    """Rows later than every date that landed earlier, from ``_once``; they come in date order."""
-    latest = np.concatenate([[last_day], np.maximum.accumulate(np.maximum(rows["day"], last_day))])
-    return rows[rows["day"] > latest[np.searchsorted(rows["landed"], rows["landed"])]]
+def _accept(rows: np.ndarray, last_day: np.ndarray) -> np.ndarray:
+    """Rows later than every date of their ticker that landed earlier, from ``_once``; they come in date order."""
+    if not len(rows):
+        return rows
+    # Each ticker's days lie above those of the one before it, so one running maximum serves all.
+    base = rows["series"] * AGES
+    day, stored = base + rows["day"], base + last_day[rows["series"]]
+    reached = np.concatenate([stored[:1], np.maximum.accumulate(day)])
+    return rows[day > np.maximum(stored, reached[_starts(rows["series"], rows["landed"])])]
 
 
-def advance(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Hold this batch's rows for one ticker; accept those of complete landing times, compute their
-    features and update the state."""
-    last_day, closes, volumes, *last, held = state.get if state.exists else (NEVER, b"", b"", None, None, None, b"")
-    rows = np.frombuffer(held, HELD)
+def _numbered(tickers: list, batches: Iterator[pd.DataFrame], rows: np.ndarray) -> np.ndarray:
+    """The held rows and the batches' ones, once each; tickers not seen before are added to the list."""
+    numbers, parts = {t: i for i, t in enumerate(tickers)}, [rows]
     for batch in batches:
+        codes, names = pd.factorize(batch["ticker"])
+        names = [*names, None] if (codes < 0).any() else names
         part = np.empty(len(batch), HELD)
-        for c in HELD.names:
+        part["series"] = np.array([numbers.setdefault(t, len(numbers)) for t in names], "i8")[codes]
+        for c in HELD.names[1:]:
             part[c] = batch[c].to_numpy()
-        rows = _once(np.concatenate([rows, part]))
+        parts.append(part)
+        if sum(map(len, parts[1:])) > len(parts[0]):
+            parts = [_once(np.concatenate(parts))]
+    tickers[:] = numbers
+    return _once(np.concatenate(parts))
+
+
+def advance(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Hold this batch's rows for one group of tickers; accept those of complete landing times, compute
+    their features and update the state."""
+    tickers, *kept = state.get if state.exists else ([], b"", b"", b"", b"")
+    tickers = list(tickers)
+    series, closes, volumes, held = (np.frombuffer(x, t) for x, t in zip(kept, (SERIES, "f8", "i8", HELD), strict=True))
+    rows = _numbered(tickers, batches, held)
+    series = np.concatenate([series, np.zeros(len(tickers) - len(series), SERIES)])
+    series["last_day"][series["kept"] == 0] = NEVER
     watermark = state.getCurrentWatermarkMs()
     complete = rows["landed"] <= watermark * 1000
-    new, held = _accept(rows[complete], last_day), rows[~complete]
+    new, held = _accept(rows[complete], series["last_day"]), rows[~complete]
     if len(new):
-        c = np.concatenate([np.frombuffer(closes, "f8"), new["close"]])
-        v = np.concatenate([np.frombuffer(volumes, "i8"), new["volume"]])
-        macd, signal, last = averages(new["close"], None if last[0] is None else tuple(last))
-        found = {name: new[name] for name in HELD.names} | latest_features(c, v, len(new)) | {"macd": macd, "signal_line": signal}
-        last_day, closes, volumes = int(new["day"][-1]), c[-HISTORY:].tobytes(), v[-HISTORY:].tobytes()
-        yield pd.DataFrame({"ticker": key[0], **found}, columns=OUTPUT.names)
-    state.update((last_day, closes, volumes, *last, held.tobytes()))
+        macd, signal = np.empty(len(new)), np.empty(len(new))
+        for k in np.split(np.arange(len(new)), np.flatnonzero(np.diff(new["series"])) + 1):
+            s = series[new["series"][k[0]]]
+            last = (float(s["fast"]), float(s["slow"]), float(s["signal"])) if s["kept"] else None
+            macd[k], signal[k], (s["fast"], s["slow"], s["signal"]) = averages(new["close"][k], last)
+            s["last_day"] = new["day"][k[-1]]
+        # Every ticker's kept rows, and its new ones after them.
+        owner = np.concatenate([np.repeat(np.arange(len(series)), series["kept"]), new["series"]])
+        order = np.argsort(owner, kind="stable")
+        owner, fresh = owner[order], order >= len(closes)
+        closes, volumes = np.concatenate([closes, new["close"]])[order], np.concatenate([volumes, new["volume"]])[order]
+        place = np.arange(len(owner)) - _starts(owner)
+        found = {name: values[fresh] for name, values in nearby_features(closes, volumes, place).items()}
+        found |= {name: new[name] for name in HELD.names[1:]} | {"macd": macd, "signal_line": signal}
+        count = np.bincount(owner, minlength=len(series))
+        recent = place >= count[owner] - HISTORY
+        closes, volumes, series["kept"] = closes[recent], volumes[recent], np.minimum(count, HISTORY)
+        yield pd.DataFrame({"ticker": np.array(tickers, object)[new["series"]], **found}, columns=OUTPUT.names)
+    state.update((tickers, *(x.tobytes() for x in (series, closes, volumes, held))))
     if len(held):
         state.setTimeoutTimestamp(max(int(held["landed"].min()) // 1000, watermark) + 1)
 
@@ -131,7 +175,8 @@ def feature_stream(landed: DataFrame, delay: str = "1 hour") -> DataFrame:
         rows.withWatermark("ingested_at", delay)
         .withColumns({"landed": F.unix_micros("ingested_at"), "day": F.unix_date("date").cast("long")})
         .drop("date")
-        .groupBy("ticker")
+        .withColumn("group", F.pmod(F.hash("ticker"), F.lit(GROUPS)))
+        .groupBy("group")
         .applyInPandasWithState(advance, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
     dated = features.withColumn("date", F.date_from_unix_date(F.col("day").cast("int")))

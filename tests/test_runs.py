@@ -113,6 +113,18 @@ def test_stream_with_restart_equals_batch(spark):
     pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9, atol=1e-9)
 
 
+def test_tickers_of_one_group_keep_series_of_their_own(spark, monkeypatch):
+    """Series of different lengths, worked out in one call and over a restart, equal those of the batch."""
+    monkeypatch.setattr("candlewick.streaming.features.GROUPS", 1)
+    src = landed(spark, 420).union(landed(spark, 215, ["CC"])).union(landed(spark, 400, ["DD"]).where("bar_ts >= '2024-12-28'"))
+    src = src.where("bar_ts <> '2025-01-01'")  # it landed before the load of all earlier dates
+    cut = dt.datetime(2025, 1, 20, tzinfo=dt.timezone.utc)
+    parts = [src.where(F.col("ingested_at") < cut), src.where(F.col("ingested_at") >= cut)]
+    got = streamed(spark, "t-group", [*parts, *later_loads(spark, src)])
+    want = stock_features(clean_bars(src)).orderBy("ticker", "date").toPandas()
+    pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9, atol=1e-9)
+
+
 def test_stream_keeps_a_load_that_is_spread_over_files(spark):
     """Later dates land first, one file per micro-batch, with a restart in between."""
     at = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
