@@ -39,10 +39,10 @@ def in_range(bars: DataFrame, start: str | None = None, end: str | None = None)
     return bars
 
 
-def _dealt(bars: DataFrame, key: str, task_bytes: int) -> DataFrame:
-    """Deal bars out by key to more tasks than Spark would, if each of those had too many to sort in memory."""
-    tasks = input_bytes(bars) // task_bytes
-    return bars.repartition(tasks, key) if tasks > int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions")) else bars
+def dealt(rows: DataFrame, task_bytes: int, *keys: str) -> DataFrame:
+    """Deal rows out by key to more tasks than Spark would, if each of those had too many to sort in memory."""
+    tasks = input_bytes(rows) // task_bytes
+    return rows.repartition(tasks, *keys) if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows
 
 
 def stock_features(
@@ -64,7 +64,7 @@ def stock_features(
     df = in_range(bars, start, end).select(*BAR_COLUMNS)
     if after is not None:
         return df.groupBy(key).applyInArrow(_rows_after(after), FEATURES)
-    df = _dealt(df, key, task_bytes)
+    df = dealt(df, task_bytes, key)
     # A task's sorts hold its rows in memory, so there are two, both while rows are narrow: by date to number
     # the blocks of the exponential averages, then by block and date, which is the same order, for all the rest.
     length = block_length(MACD_SPANS)

@@ -112,23 +112,30 @@ def batch_counts_of(batch: DataFrame) -> DataFrame:
     return per.unionByName(total)
 
 
+def with_new_keys(batch: DataFrame, table, low: dt.date) -> DataFrame:
+    """The batch rows whose (ticker, date) is not stored yet; ``low`` is the batch's earliest date.
+
+    The stored keys are read only from that date on (whole year folders are skipped). Which files
+    they come from is settled by this call, so the rows can be appended to the same table.
+    """
+    stored = table.read_since(low)
+    return batch if stored is None else batch.join(
+        stored.select("ticker", "date"), ["ticker", "date"], "left_anti"
+    )
+
+
 def append_new_keys(batch: DataFrame, table, low=None) -> DataFrame:
     """Append the batch rows whose (ticker, date) is not stored yet and return exactly those rows.
 
-    The stored keys are read only from the batch's earliest date on (whole year folders are
-    skipped), and the rows to append are checkpointed before the write, so the returned rows are
-    the ones written even though the table changes. Stored rows are never updated.
+    The rows to append are checkpointed before the write, so the returned rows are the ones written
+    even though the table changes. Stored rows are never updated.
     """
     batch = batch.select(*FEATURE_COLUMNS)
     if low is None:
         low = batch.agg(F.min("date")).first()[0]
     if low is None:
         return batch.limit(0)
-    stored = table.read_since(low)
-    fresh = batch if stored is None else batch.join(
-        stored.select("ticker", "date"), ["ticker", "date"], "left_anti"
-    )
-    fresh = fresh.checkpoint(eager=True)
+    fresh = with_new_keys(batch, table, low).checkpoint(eager=True)
     table.append(fresh)
     return fresh
 

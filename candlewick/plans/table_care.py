@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.plans.analytics import beta_of, sharpe_of, true_range_of
-from candlewick.plans.features import stock_features
+from candlewick.plans.features import dealt, stock_features
 from candlewick.schema import FLAG_COLUMNS
 from candlewick.sources.bars import clean_bars
 from candlewick.sources.feature_table import FeatureTable
@@ -16,6 +16,9 @@ TOLERANCE = 1e-9
 
 KEY = ["ticker", "date"]
 
+#: Bytes of the stored table's files that one task compares: some 400,000 rows.
+TASK_BYTES = 64 << 20
+
 
 def add_columns(table: FeatureTable, values: DataFrame) -> DataFrame:
     """Give the stored rows new number columns, matched by ticker and date, and return the whole table.
@@ -53,17 +56,18 @@ def _differ(column: str) -> Column:
     return ~(a.eqNullSafe(b) | F.coalesce(near, F.lit(False)))
 
 
-def audit(stored: DataFrame, current: DataFrame) -> DataFrame:
+def audit(stored: DataFrame, current: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Rows in which a feature table disagrees with features computed from current data.
 
     ``finding`` is 'missing' (not stored), 'orphaned' (stored, but there is no such bar now) or 'changed'
     (prices, volume or a flag differ; indicators aren't compared, as they depend on each run's history).
     ``signals_changed`` tells whether a flag differs, where an absent row has none set. Both sides have one
-    row per ticker and date. Only the compared columns are read and shuffled.
+    row per ticker and date. Only the compared columns are read and shuffled. One task compares up to
+    ``task_bytes`` of the stored files, or more if Spark's own number of tasks is enough for that.
     """
     compared = ["open", "high", "low", "close", "volume", *FLAG_COLUMNS]
     side = lambda rows, name: rows.select(*KEY, F.struct(*compared).alias(name))
-    both = side(stored, "stored").join(side(current, "current"), KEY, "full")
+    both = dealt(side(stored, "stored"), task_bytes, *KEY).join(side(current, "current"), KEY, "full")
     flag = lambda name, c: F.coalesce(F.col(f"{name}.{c}"), F.lit(False))
     signals = F.lit(False)
     for c in FLAG_COLUMNS:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.quality import validate
-from candlewick.plans.incremental import append_new_keys
+from candlewick.plans.incremental import with_new_keys
 from candlewick.schema import FEATURE_COLUMNS
 
 
@@ -14,7 +15,8 @@ def validated_append(table):
     """A ``foreachBatch`` function: the three checks, then an append of keys not yet stored.
 
     A failed check raises, which stops the query before anything of the micro-batch is written.
-    Appending by key makes a replayed micro-batch (after a failure) add nothing twice.
+    Appending by key makes a replayed micro-batch (after a failure) add nothing twice. The rows are
+    written once, straight into the table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -23,7 +25,8 @@ def validated_append(table):
             if rows.isEmpty():
                 return
             validate(rows)
-            append_new_keys(rows, table)
+            low = rows.agg(F.min("date")).first()[0]
+            table.append(with_new_keys(rows, table, low))
         finally:
             rows.unpersist()
 

@@ -125,6 +125,21 @@ def test_tickers_of_one_group_keep_series_of_their_own(spark, monkeypatch):
     pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-9, atol=1e-9)
 
 
+def test_stream_batches_are_written_to_the_table_alone(spark, tmp_path, monkeypatch):
+    def checkpoint(*_args, **_kwargs):
+        raise AssertionError("the batch was written a second time")
+
+    table = FeatureTable(spark, str(tmp_path / "features"))
+    f = stock_features(clean_bars(landed(spark, 30)))
+    table.replace(f.where("date < '2024-01-20'"))
+    stored = table.read().collect()
+    monkeypatch.setattr(type(f), "checkpoint", checkpoint)
+    for batch_id in (1, 1):
+        sinks.validated_append(table)(f.withColumn("close", f.close + 1), batch_id)
+    got = table.read().collect()
+    assert len(got) == 60 and set(stored) < set(got)
+
+
 def test_stream_keeps_a_load_that_is_spread_over_files(spark):
     """Later dates land first, one file per micro-batch, with a restart in between."""
     at = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)

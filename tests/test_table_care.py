@@ -7,6 +7,7 @@ import pytest
 from candlewick.plans.table_care import add_columns, audit
 from candlewick.schema import FEATURE_COLUMNS, FEATURES
 from candlewick.sources.feature_table import FeatureTable
+from candlewick.sources.tables import input_bytes
 
 DAY = dt.date(2025, 3, 4)
 
@@ -77,3 +78,12 @@ def test_audit_names_what_differs(spark):
         ("VOLUME", DAY, "changed", 2.0, 2.0, False),
     ]
     assert audit(stored, stored).isEmpty()
+
+
+def test_audit_of_a_large_table_is_shared_among_more_tasks(spark, tmp_path):
+    table = FeatureTable(spark, str(tmp_path / "features"))
+    table.replace(rows(spark, {"ticker": "A"}, {"ticker": "B"}, {"ticker": "C"}))
+    current = rows(spark, {"ticker": "A"}, {"ticker": "B", "close": 3.0})
+    found = audit(table.read(), current, task_bytes=input_bytes(table.read()) // 20)
+    assert found.rdd.getNumPartitions() >= 20
+    assert sorted((r.ticker, r.finding) for r in found.collect()) == [("B", "changed"), ("C", "orphaned")]
